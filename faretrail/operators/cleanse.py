@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faretrail.config import DEFAULT_CONFIG, BuildConfig
 from faretrail.functions.clock import hours, ntz
-from faretrail.schema import BRONZE_COLUMNS, STAGED_RENAMES
+from faretrail.schema import BRONZE_COLUMNS, CONFORMED_COLUMNS, STAGED_RENAMES
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -103,15 +103,15 @@ def conform_trips(bronze: DataFrame) -> DataFrame:
     than failing the load. Lineage columns are kept; any extra column is kept after them.
     """
     truncated = {"RatecodeID", "passenger_count"}
-    cols = []
+    by_target = {}
     for name in BRONZE_COLUMNS:
         if name == "Airport_fee":
             continue
-        target = STAGED_RENAMES.get(name, name)
         col = F.col(name)
         if name in truncated:
             col = col.try_cast("int")
-        cols.append(col.alias(target))
+        by_target[STAGED_RENAMES.get(name, name)] = col
+    cols = [by_target[c].alias(c) for c in CONFORMED_COLUMNS]
     lead = ["trip_id"] if "trip_id" in bronze.columns else []
     known = {c.lower() for c in BRONZE_COLUMNS} | {"trip_id"}
     extra = [c for c in bronze.columns if c.lower() not in known]
