@@ -22,17 +22,21 @@ EMPTY_TARGET_START = dt.datetime(1900, 1, 1)
 MAX_TOUCHED_PARTITIONS = 10_000
 
 
-def latest_value(df: DataFrame, col: str, partition_col: str | None = None):
+def latest_value(df: DataFrame, col: str, partition_col: str | None = None, partitions: list | None = None):
     """``max(col)`` of a table, reading only its newest partition when ``col`` lies in it.
 
     With a date partition derived from ``col``, the maximum lies in the greatest
-    partition, so one partition is scanned instead of the whole table.
+    partition, so one partition is scanned instead of the whole table. Given the
+    table's partition values (catalog metadata), no file is opened to find it.
     """
     if partition_col is not None:
-        newest = df.agg(F.max(partition_col)).first()[0]
+        if partitions is not None:
+            newest = max(partitions) if partitions else None
+        else:
+            newest = df.agg(F.max(partition_col)).first()[0]
         if newest is None:
             return None
-        df = df.where(F.col(partition_col) == F.lit(newest))
+        df = df.where(F.col(partition_col) == F.lit(newest).cast(df.schema[partition_col].dataType))
     return df.agg(F.max(col)).first()[0]
 
 
@@ -41,6 +45,7 @@ def lookback_cutoff(
     ts_col: str,
     days: int,
     partition_col: str | None = None,
+    partitions: list | None = None,
 ) -> dt.datetime | None:
     """Start of the look-back window: newest loaded ``ts_col`` minus ``days``.
 
@@ -49,7 +54,7 @@ def lookback_cutoff(
     """
     if target is None:
         return None
-    newest = latest_value(target, ts_col, partition_col)
+    newest = latest_value(target, ts_col, partition_col, partitions)
     if newest is None:
         newest = EMPTY_TARGET_START
     return newest - dt.timedelta(days=days)

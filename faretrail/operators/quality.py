@@ -20,9 +20,29 @@ WARN = "warn"
 
 @dataclass(frozen=True)
 class Check:
+    """A named check. ``violations`` lists the offending rows.
+
+    Checks that judge single rows may also give ``source`` (the checked table)
+    and ``per_row`` (a column counting each row's violations); the report then
+    counts all such checks of one table in a single aggregate pass.
+    """
+
     name: str
     severity: str
     violations: DataFrame
+    source: DataFrame | None = None
+    per_row: Column | None = None
+
+
+def not_null_rule(df: DataFrame, columns: Sequence[str], id_col: str, name: str, severity: str = ERROR) -> Check:
+    """``check_not_null`` as a row rule: each row counts one violation per NULL column."""
+    per_row = sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))
+    return Check(name, severity, check_not_null(df, columns, id_col), df, per_row)
+
+
+def row_rule(df: DataFrame, predicate: Column, violations: DataFrame, name: str, severity: str) -> Check:
+    """A check whose violations are the rows of ``df`` matching ``predicate``."""
+    return Check(name, severity, violations, df, F.coalesce(predicate, F.lit(False)).cast("int"))
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str], id_col: str) -> DataFrame:
@@ -62,10 +82,13 @@ def check_relationship(
     return orphans.select(*cols)
 
 
+def dropoff_not_after_pickup(pickup: str, dropoff: str) -> Column:
+    return F.col(pickup).isNotNull() & F.col(dropoff).isNotNull() & (F.col(dropoff) <= F.col(pickup))
+
+
 def check_dropoff_after_pickup(df: DataFrame, pickup: str, dropoff: str, id_col: str = "trip_id") -> DataFrame:
     """Rows with both times set and dropoff not after pickup (error)."""
-    bad = F.col(pickup).isNotNull() & F.col(dropoff).isNotNull() & (F.col(dropoff) <= F.col(pickup))
-    return df.where(bad).select(
+    return df.where(dropoff_not_after_pickup(pickup, dropoff)).select(
         F.col(id_col).alias("trip_id"), F.col(pickup).alias("pickup_at"), F.col(dropoff).alias("dropoff_at")
     )
 
@@ -117,18 +140,42 @@ def check_one_current_version(history: DataFrame, key: str = "trip_id") -> DataF
 def quality_report(checks: Sequence[Check]) -> DataFrame:
     """Per check: violation count and status ``pass``, ``warn`` or ``error``.
 
-    The counts of all checks are unioned into one plan, so Spark runs them as one
-    job, sharing scans where the checks read the same table.
+    Row rules on the same table are counted together in one aggregate pass over
+    it; the other checks count their violation rows. All counts are unioned into
+    one plan, so Spark runs the whole report as one job.
     """
-    rows = None
+    parts = []
+    by_source: dict[int, list[tuple[int, Check]]] = {}
     for i, chk in enumerate(checks):
-        one = chk.violations.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(i).alias("_order"),
-            F.lit(chk.name).alias("check_name"),
-            F.lit(chk.severity).alias("severity"),
-            F.col("violations").cast("long").alias("violations"),
+        if chk.source is not None and chk.per_row is not None:
+            by_source.setdefault(id(chk.source), []).append((i, chk))
+        else:
+            parts.append(
+                chk.violations.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
+                    F.lit(i).alias("_order"),
+                    F.lit(chk.name).alias("check_name"),
+                    F.lit(chk.severity).alias("severity"),
+                    "violations",
+                )
+            )
+    for group in by_source.values():
+        source = group[0][1].source
+        wide = source.agg(
+            *[F.coalesce(F.sum(chk.per_row), F.lit(0)).cast("long").alias(f"_v{i}") for i, chk in group]
         )
-        rows = one if rows is None else rows.unionByName(one)
+        entries = [
+            F.struct(
+                F.lit(i).alias("_order"),
+                F.lit(chk.name).alias("check_name"),
+                F.lit(chk.severity).alias("severity"),
+                F.col(f"_v{i}").alias("violations"),
+            )
+            for i, chk in group
+        ]
+        parts.append(wide.select(F.inline(F.array(*entries))))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
     status = F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return rows.select("_order", "check_name", "severity", "violations", status.alias("status")).orderBy(
         "_order"

@@ -75,15 +75,12 @@ def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) ->
     zones = wh.table("silver", "dim_zone")
     payments = wh.table("silver", "dim_payment_type")
     checks = [
-        quality.Check(
+        quality.not_null_rule(
+            fact,
+            ["trip_id", "pickup_date_id", "pickup_location_id", "dropoff_location_id",
+             "payment_type_id", "pickup_at", "dropoff_at", "total_amount"],
+            "trip_id",
             "fact_not_null",
-            E,
-            quality.check_not_null(
-                fact,
-                ["trip_id", "pickup_date_id", "pickup_location_id", "dropoff_location_id",
-                 "payment_type_id", "pickup_at", "dropoff_at", "total_amount"],
-                "trip_id",
-            ),
         ),
         quality.Check("fact_unique_trip_id", E, quality.check_unique(fact, "trip_id")),
         quality.Check("fact_date_relationship", E, quality.check_relationship(fact, "pickup_date_id", dates, "date_id", "trip_id")),
@@ -93,9 +90,17 @@ def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) ->
         quality.Check("dim_date_key", E, quality.check_unique(dates, "date_id")),
         quality.Check("dim_zone_key", E, quality.check_unique(zones, "zone_id")),
         quality.Check("dim_payment_type_key", E, quality.check_unique(payments, "payment_type_id")),
-        quality.Check("check_dropoff_after_pickup", E, quality.check_dropoff_after_pickup(fact, "pickup_at", "dropoff_at")),
-        quality.Check("check_non_negative_total", W, quality.check_non_negative_total(fact)),
-        quality.Check("check_tip_only_on_card", W, quality.check_tip_only_on_card(fact)),
+        quality.row_rule(
+            fact,
+            quality.dropoff_not_after_pickup("pickup_at", "dropoff_at"),
+            quality.check_dropoff_after_pickup(fact, "pickup_at", "dropoff_at"),
+            "check_dropoff_after_pickup",
+            E,
+        ),
+        quality.row_rule(fact, quality.negative_total(fact), quality.check_non_negative_total(fact),
+                         "check_non_negative_total", W),
+        quality.row_rule(fact, quality.tip_not_on_card(fact), quality.check_tip_only_on_card(fact),
+                         "check_tip_only_on_card", W),
         quality.Check(
             "check_reconciliation",
             E,
@@ -154,12 +159,17 @@ def incremental_refresh(
 ) -> DataFrame:
     """Merge the look-back slice of staged ``bronze`` into the stored fact by trip id.
 
-    The cutoff is the newest stored pickup minus the look-back, read from the
-    newest date partition only; it becomes a literal filter that reaches the
-    bronze scan. Only the pickup dates present in the slice are rewritten.
+    The cutoff is the newest stored pickup minus the look-back: the newest date
+    comes from the catalog's partition list and only that partition is scanned.
+    The cutoff becomes a literal filter that reaches the bronze scan. Only the
+    pickup dates present in the slice are rewritten.
     """
     stored = read_fact(wh)
-    cutoff = lookback_cutoff(stored, "pickup_at", cfg.lookback_days, "pickup_date_id")
+    partitions = None
+    if wh.has(*FACT):
+        wh.refresh(*FACT)
+        partitions = wh.partition_values(*FACT)
+    cutoff = lookback_cutoff(stored, "pickup_at", cfg.lookback_days, "pickup_date_id", partitions)
     updates = fact_from_bronze(spark, bronze, cfg, since=cutoff)
     upsert_partitioned(
         spark, wh.path(*FACT), updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, read_schema=FACT_SCHEMA

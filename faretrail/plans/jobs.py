@@ -230,7 +230,9 @@ def lookback_slice_job(spark: SparkSession, folder: str) -> DataFrame:
 
     wh = Warehouse.for_run(spark, "lookback_slice")
     stored = loaded_fact(spark, wh, folder)
-    cutoff = lookback_cutoff(stored, "pickup_at", DEFAULT_CONFIG.lookback_days, "pickup_date_id")
+    cutoff = lookback_cutoff(
+        stored, "pickup_at", DEFAULT_CONFIG.lookback_days, "pickup_date_id", wh.partition_values(*FACT)
+    )
     return staged_trips(bronze_after_delivery(spark, folder), since=cutoff)
 
 
@@ -550,9 +552,18 @@ def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     staged = result_wh.table("silver", "staged_trips")
     E = quality.ERROR
     extra = [
-        quality.Check("bronze_not_null", E, quality.check_not_null(keyed, REQUIRED_BRONZE, "trip_id")),
-        quality.Check("bronze_dropoff_after_pickup", E, quality.check_dropoff_after_pickup(keyed, "tpep_pickup_datetime", "tpep_dropoff_datetime")),
-        quality.Check("staged_not_null", E, quality.check_not_null(staged, ["trip_id", "pickup_location_id", "dropoff_location_id", "pickup_at", "dropoff_at", "total_amount"], "trip_id")),
+        quality.not_null_rule(keyed, REQUIRED_BRONZE, "trip_id", "bronze_not_null"),
+        quality.row_rule(
+            keyed,
+            quality.dropoff_not_after_pickup("tpep_pickup_datetime", "tpep_dropoff_datetime"),
+            quality.check_dropoff_after_pickup(keyed, "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+            "bronze_dropoff_after_pickup",
+            E,
+        ),
+        quality.not_null_rule(
+            staged, ["trip_id", "pickup_location_id", "dropoff_location_id", "pickup_at", "dropoff_at", "total_amount"],
+            "trip_id", "staged_not_null",
+        ),
         quality.Check("staged_unique_trip_id", E, quality.check_unique(staged, "trip_id")),
         quality.Check("zone_name_pairs_unique", E, quality.check_unique_combination(zones(spark, folder), ["Borough", "Zone"])),
         quality.Check("check_one_current_version", E, quality.check_one_current_version(history)),

@@ -117,6 +117,12 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {_quoted(entry.catalog_name)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(entry.catalog_name)
 
+    def partition_values(self, layer: str, name: str) -> list[str]:
+        """Values of a single-column partitioned table's partitions, from catalog metadata only."""
+        entry = self._entry(layer, name)
+        rows = self.spark.sql(f"SHOW PARTITIONS {_quoted(entry.catalog_name)}").collect()
+        return [r[0].split("=", 1)[1] for r in rows]
+
     def _entry(self, layer: str, name: str) -> Published:
         for p in self.published:
             if p.layer == layer and p.name == name:
