@@ -86,6 +86,27 @@ def dropoff_not_after_pickup(pickup: str, dropoff: str) -> Column:
     return F.col(pickup).isNotNull() & F.col(dropoff).isNotNull() & (F.col(dropoff) <= F.col(pickup))
 
 
+# Parents with at most this many keys are checked with an in-list on each child row.
+MAX_INLIST_KEYS = 10_000
+
+
+def relationship_rule(
+    child: DataFrame, col: str, parent: DataFrame, field: str, id_col: str, name: str, severity: str = ERROR
+) -> Check:
+    """``check_relationship`` for the report.
+
+    A parent of a few thousand keys (a dimension) becomes an in-list, so the
+    check is a row rule counted in the child's single report pass. A larger
+    parent keeps the anti-join.
+    """
+    violations = check_relationship(child, col, parent, field, id_col)
+    keys = [r[0] for r in parent.select(field).distinct().limit(MAX_INLIST_KEYS + 1).collect()]
+    if len(keys) > MAX_INLIST_KEYS:
+        return Check(name, severity, violations)
+    orphan = F.col(col).isNotNull() & ~F.col(col).isin([k for k in keys if k is not None])
+    return row_rule(child, orphan, violations, name, severity)
+
+
 def check_dropoff_after_pickup(df: DataFrame, pickup: str, dropoff: str, id_col: str = "trip_id") -> DataFrame:
     """Rows with both times set and dropoff not after pickup (error)."""
     return df.where(dropoff_not_after_pickup(pickup, dropoff)).select(

@@ -83,10 +83,10 @@ def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) ->
             "fact_not_null",
         ),
         quality.Check("fact_unique_trip_id", E, quality.check_unique(fact, "trip_id")),
-        quality.Check("fact_date_relationship", E, quality.check_relationship(fact, "pickup_date_id", dates, "date_id", "trip_id")),
-        quality.Check("fact_pickup_zone_relationship", E, quality.check_relationship(fact, "pickup_location_id", zones, "zone_id", "trip_id")),
-        quality.Check("fact_dropoff_zone_relationship", E, quality.check_relationship(fact, "dropoff_location_id", zones, "zone_id", "trip_id")),
-        quality.Check("fact_payment_relationship", E, quality.check_relationship(fact, "payment_type_id", payments, "payment_type_id", "trip_id")),
+        quality.relationship_rule(fact, "pickup_date_id", dates, "date_id", "trip_id", "fact_date_relationship"),
+        quality.relationship_rule(fact, "pickup_location_id", zones, "zone_id", "trip_id", "fact_pickup_zone_relationship"),
+        quality.relationship_rule(fact, "dropoff_location_id", zones, "zone_id", "trip_id", "fact_dropoff_zone_relationship"),
+        quality.relationship_rule(fact, "payment_type_id", payments, "payment_type_id", "trip_id", "fact_payment_relationship"),
         quality.Check("dim_date_key", E, quality.check_unique(dates, "date_id")),
         quality.Check("dim_zone_key", E, quality.check_unique(zones, "zone_id")),
         quality.Check("dim_payment_type_key", E, quality.check_unique(payments, "payment_type_id")),

@@ -58,3 +58,21 @@ def test_one_current_version(spark):
         "trip_id string, valid_from timestamp_ntz, valid_to timestamp_ntz",
     )
     assert [(r["trip_id"], r["open_versions"]) for r in quality.check_one_current_version(history).collect()] == [("a", 2)]
+
+
+def test_relationship_rule_counts_like_anti_join(spark, data_dir):
+    from faretrail.plans import jobs
+    from faretrail.plans.build import fact_from_bronze
+
+    folder = os.path.join(data_dir, "odd")
+    fact = fact_from_bronze(spark, jobs.trips(spark, folder))
+    zones = jobs.zones(spark, folder).withColumnRenamed("LocationID", "zone_id")
+    payments = jobs.payments(spark, folder)
+    checks = [
+        quality.relationship_rule(fact, "pickup_location_id", zones, "zone_id", "trip_id", "pickup"),
+        quality.relationship_rule(fact, "payment_type_id", payments, "payment_type_id", "trip_id", "payment"),
+    ]
+    assert all(c.per_row is not None for c in checks)
+    report = {r["check_name"]: r["violations"] for r in quality.quality_report(checks).collect()}
+    assert report == {c.name: c.violations.count() for c in checks}
+    assert report["payment"] > 0
