@@ -65,7 +65,7 @@ def build_marts(wh: Warehouse, fact: DataFrame, rejected: DataFrame) -> dict[str
         "revenue_by_payment": marts.revenue_by_payment(fact, payments),
         "rejection_rate": marts.rejection_rate(rejected, fact),
     }
-    return {name: wh.write_table(df, "gold", name) for name, df in built.items()}
+    return wh.write_tables("gold", built)
 
 
 def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) -> list[quality.Check]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,20 @@ class Warehouse:
         writer.save(path)
         return self.register_table(layer, name, df.schema, partition_by)
 
+    def write_tables(self, layer: str, tables: dict[str, DataFrame], parallel: int = 8) -> dict[str, DataFrame]:
+        """Replace several independent tables at once and return them read back by name.
+
+        The writes are submitted as concurrent Spark jobs, so small outputs (marts)
+        keep the cluster busy together instead of one after another.
+        """
+        def save(item):
+            name, df = item
+            df.write.mode("overwrite").format("parquet").save(self.path(layer, name))
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            list(pool.map(save, tables.items()))
+        return {name: self.register_table(layer, name, df.schema) for name, df in tables.items()}
+
     def register_table(
         self, layer: str, name: str, schema: T.StructType, partition_by: list[str] | None = None
     ) -> DataFrame:
