@@ -157,3 +157,16 @@ def test_lookback_boundaries(spark):
     empty = target.where(F.lit(False))
     assert lookback_cutoff(empty, "pickup_at", 3) == dt.datetime(1899, 12, 29)
     assert lookback_cutoff(None, "pickup_at", 3) is None
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    start = ts("2024-03-10 01:30:00")  # a US daylight-saving change falls inside this trip
+    rows = bronze(spark, [{"tpep_pickup_datetime": start, "tpep_dropoff_datetime": start + dt.timedelta(hours=1)}])
+    before = trip_fact(staged_trips(rows), dim_date(spark)).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = trip_fact(staged_trips(rows), dim_date(spark)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert after[0]["trip_duration_minutes"] == 60.0
