@@ -76,13 +76,23 @@ class BronzeTable:
 
     ``base_paths`` name earlier, read-only parts of the same table (an existing
     bronze load kept where it is); new loads are written to ``path`` only, and
-    reads cover both.
+    reads cover both. Rows of each load are sorted by ``sort_by`` inside each
+    written file, so Parquet row-group ranges on that column stay narrow and
+    filters on it (the incremental look-back on pickup time) skip old row groups
+    even when a few rows carry far-off values.
     """
 
-    def __init__(self, spark: SparkSession, path: str, base_paths: tuple[str, ...] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        base_paths: tuple[str, ...] = (),
+        sort_by: tuple[str, ...] = ("tpep_pickup_datetime",),
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.base_paths = tuple(base_paths)
+        self.sort_by = tuple(sort_by)
 
     def _fs_path(self, sub: str = ""):
         jvm = self.spark.sparkContext._jvm
@@ -126,7 +136,11 @@ class BronzeTable:
         incoming_names = {c.lower() for c in rows.columns}
         written = T.StructType([f for f in target.fields if f.name.lower() in incoming_names])
         load = load_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        conform_to(rows, written).write.mode("overwrite").parquet(f"{self.path}/load-{load}")
+        out = conform_to(rows, written)
+        keys = [c for c in written.fieldNames() if c.lower() in {k.lower() for k in self.sort_by}]
+        if keys:
+            out = out.sortWithinPartitions(*keys)
+        out.write.mode("overwrite").parquet(f"{self.path}/load-{load}")
         return self.read()
 
     def read(self) -> DataFrame:
