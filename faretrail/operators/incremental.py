@@ -114,9 +114,11 @@ def upsert_partitioned(
     partition_col: str,
     columns: Sequence[str],
     read_schema=None,
-) -> None:
+) -> list:
     """Upsert ``updates`` into the table at ``path``, rewriting only the touched partitions.
 
+    Returns the touched partition values.
+
     A key never changes partition (the partition derives from the key), so each
     touched partition is rebuilt from its own old rows and the updates that fall
     in it. The old rows of a touched partition are read before the dynamic
@@ -124,7 +126,7 @@ def upsert_partitioned(
     """
     dates = touched_partitions(updates, partition_col)
     if not dates:
-        return
+        return dates
     reader = spark.read
     if read_schema is not None:
         reader = reader.schema(read_schema)
@@ -132,6 +134,7 @@ def upsert_partitioned(
     merged = merge_rows(current, updates, keys)
     ordered = [c for c in columns if c in merged.columns] + [c for c in merged.columns if c not in columns]
     write_partitions(merged.select(*ordered), path, partition_col)
+    return dates
 
 
 def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:

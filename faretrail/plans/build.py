@@ -151,12 +151,18 @@ def read_fact(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(FACT_SCHEMA).parquet(wh.path(*FACT)).select(*FACT_COLUMNS)
 
 
+@dataclass
+class Refresh:
+    fact: DataFrame
+    touched_dates: list
+
+
 def incremental_refresh(
     spark: SparkSession,
     wh: Warehouse,
     bronze: DataFrame,
     cfg: BuildConfig = DEFAULT_CONFIG,
-) -> DataFrame:
+) -> Refresh:
     """Merge the look-back slice of staged ``bronze`` into the stored fact by trip id.
 
     The cutoff is the newest stored pickup minus the look-back: the newest date
@@ -171,8 +177,8 @@ def incremental_refresh(
         partitions = wh.partition_values(*FACT)
     cutoff = lookback_cutoff(stored, "pickup_at", cfg.lookback_days, "pickup_date_id", partitions)
     updates = fact_from_bronze(spark, bronze, cfg, since=cutoff)
-    upsert_partitioned(
+    touched = upsert_partitioned(
         spark, wh.path(*FACT), updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, read_schema=FACT_SCHEMA
     )
     wh.register_table(*FACT, FACT_SCHEMA, ["pickup_date_id"])
-    return wh.table(*FACT)
+    return Refresh(wh.table(*FACT), touched)

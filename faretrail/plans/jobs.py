@@ -27,7 +27,7 @@ from faretrail.operators.cleanse import (
 )
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_metrics
-from faretrail.operators.history import history_as_of, scd2_snapshot, version_history
+from faretrail.operators.history import capture_dates, history_as_of, scd2_snapshot, version_history
 from faretrail.operators.incremental import update_where, upsert_partitioned, write_partitions
 from faretrail.operators.trips import latest_valid_copies, staged_trips, with_trip_id
 from faretrail.plans import build
@@ -263,7 +263,7 @@ def incremental_build_job(spark: SparkSession, folder: str) -> DataFrame:
     loaded_fact(spark, wh, folder)
     bronze = BronzeTable(spark, wh.path("bronze", "trip_records"), base_paths=(input_path(folder, "trip_records"),))
     loaded = bronze.append(stamped_delivery(spark, folder))
-    fact = build.incremental_refresh(spark, wh, loaded)
+    fact = build.incremental_refresh(spark, wh, loaded).fact
     rejected = wh.write_table(quarantine_trips(loaded), "silver", "rejected_trips")
     gold = build.build_marts(wh, fact, rejected)
     build.run_checks(wh, build.build_checks(wh, fact, gold))
@@ -381,16 +381,19 @@ def delivery_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     bronze = BronzeTable(spark, wh.path("bronze", "trip_records"), base_paths=(input_path(folder, "trip_records"),))
     cols = dict(key="trip_id", check_cols=FINANCIAL_COLUMNS, carry_cols=["pickup_at"])
     fact = loaded_fact(spark, wh, folder)
-    history = wh.write_table(scd2_snapshot(None, fact, at=FIRST_CAPTURE_AT, **cols), "silver", "fare_history_0")
+    history_path = wh.path("silver", "fare_history")
+    history = capture_dates(history_path, fact, FIRST_CAPTURE_AT, None, **cols)
     # Each run's summary is taken right away: later runs replace the files it reads.
     states = [_replay_state(0, None, fact, history).first()]
     for run, key in enumerate(files, start=1):
         loaded_at = DELIVERY_LOADED_AT + dt.timedelta(minutes=run - 1)
         rows = stamp_delivery(raw.where(F.col("delivery_file") == key), loaded_at)
-        fact = build.incremental_refresh(spark, wh, bronze.append(rows))
-        captured = scd2_snapshot(history, fact, at=loaded_at + dt.timedelta(hours=1), **cols)
-        history = wh.write_table(captured.select(*HISTORY_COLUMNS), "silver", f"fare_history_{run}")
-        states.append(_replay_state(run, key, fact, history).first())
+        refresh = build.incremental_refresh(spark, wh, bronze.append(rows))
+        # Only the pickup dates the run rewrote can hold changes, so only they are captured.
+        history = capture_dates(
+            history_path, refresh.fact, loaded_at + dt.timedelta(hours=1), refresh.touched_dates, **cols
+        )
+        states.append(_replay_state(run, key, refresh.fact, history).first())
     summary = spark.createDataFrame(states, _replay_state(0, None, fact, history).schema)
     return wh.write_table(summary, "gold", "replay_summary").orderBy("run")
 

@@ -23,16 +23,11 @@ from faretrail.operators.facts import trip_fact
 from faretrail.operators.incremental import touched_partitions, write_partitions
 from faretrail.operators.trips import latest_valid_copies
 from faretrail.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
+from faretrail.sources.tables import path_exists
 
 PART = "pickup_date"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def upsert_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -48,7 +43,7 @@ def upsert_batch(
     latest_schema = T.StructType(
         BRONZE_SCHEMA.fields + [T.StructField("trip_id", T.StringType()), T.StructField(PART, T.DateType())]
     )
-    if _path_exists(spark, latest_path):
+    if path_exists(spark, latest_path):
         stored = spark.read.schema(latest_schema).parquet(latest_path).where(F.col(PART).isin(dates))
         candidates = stored.unionByName(winners)
     else:

@@ -16,6 +16,10 @@ from faretrail.schema import FACT_COLUMNS, FACT_SCHEMA
 from tests.helpers import rows
 
 KEY = dict(key="trip_id", check_cols=["fare_amount", "total_amount", "payment_type_id"], carry_cols=["pickup_at"])
+KEY_SCHEMA = (
+    "trip_id string, fare_amount double, total_amount double, payment_type_id int, pickup_at timestamp_ntz, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz"
+)
 
 
 def test_dedup_ignores_row_order(spark, data_dir):
@@ -107,3 +111,23 @@ def test_incremental_equals_full_refresh_inside_lookback(spark, data_dir, scratc
     got = spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS).collect()
     full = fact_from_bronze(spark, trips.unionByName(late)).select(*FACT_COLUMNS).collect()
     assert rows(got) == rows(full)
+
+
+def test_capture_of_touched_dates_equals_full_capture(spark, data_dir, scratch):
+    from faretrail.operators.history import capture_dates
+
+    folder = os.path.join(data_dir, "odd")
+    fact_path = f"{scratch}/fact"
+    first = fact_from_bronze(spark, jobs.trips(spark, folder))
+    first.write.partitionBy("pickup_date_id").parquet(fact_path)
+    updates = fact_from_bronze(spark, jobs.stamped_delivery(spark, folder))
+    before = spark.read.schema(FACT_SCHEMA).parquet(fact_path).select(*FACT_COLUMNS)
+    expected_first = scd2_snapshot(None, before, at=dt.datetime(2025, 1, 11), **KEY).collect()
+    history_path = f"{scratch}/history"
+    capture_dates(history_path, before, dt.datetime(2025, 1, 11), None, **KEY)
+    touched = upsert_partitioned(spark, fact_path, updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, FACT_SCHEMA)
+    after = spark.read.schema(FACT_SCHEMA).parquet(fact_path).select(*FACT_COLUMNS)
+    full = scd2_snapshot(spark.createDataFrame(expected_first, KEY_SCHEMA), after, at=dt.datetime(2025, 1, 21), **KEY)
+    got = capture_dates(history_path, after, dt.datetime(2025, 1, 21), touched, **KEY)
+    assert rows(got.select(*full.columns).collect()) == rows(full.collect())
+    assert got.where(F.col("valid_to").isNotNull()).count() > 0
