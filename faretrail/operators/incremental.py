@@ -8,6 +8,7 @@ partition overwrite. Untouched partitions are never read or rewritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +18,8 @@ from faretrail.functions.clock import ntz
 
 EMPTY_TARGET_START = dt.datetime(1900, 1, 1)
 
-# Upper bound on the partitions one upsert may touch (about 27 years of days);
-# the list of touched partition values is small enough to plan with.
+# Up to this many touched partitions (about 27 years of days) are listed and
+# used as a partition filter; beyond it the whole table is merged and rewritten.
 MAX_TOUCHED_PARTITIONS = 10_000
 
 
@@ -78,11 +79,10 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(updates, allowMissingColumns=True)
 
 
-def touched_partitions(updates: DataFrame, partition_col: str) -> list:
+def touched_partitions(updates: DataFrame, partition_col: str) -> list | None:
+    """Distinct partition values of ``updates``; ``None`` when there are too many to list."""
     values = [r[0] for r in updates.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(values) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"an upsert may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
-    return values
+    return None if len(values) > MAX_TOUCHED_PARTITIONS else values
 
 
 def cluster_for_write(df: DataFrame, partition_col: str) -> DataFrame:
@@ -117,20 +117,42 @@ def upsert_partitioned(
 ) -> list:
     """Upsert ``updates`` into the table at ``path``, rewriting only the touched partitions.
 
-    Returns the touched partition values.
+    Returns the touched partition values (``None`` when there were too many to
+    list, in which case every partition was merged and rewritten).
 
     A key never changes partition (the partition derives from the key), so each
     touched partition is rebuilt from its own old rows and the updates that fall
     in it. The old rows of a touched partition are read before the dynamic
     overwrite commits, and the commit swaps whole partitions at the end of the job.
     """
+    # The updates feed both the list of touched partitions and the merge. They are
+    # written once to a hidden folder inside the table (Parquet scans skip names
+    # starting with '_'), so the upstream staging shuffle runs once and both steps
+    # see the same rows. The folder is removed after the merge commits.
+    staging = f"{path.rstrip('/')}/_updates-{uuid.uuid4().hex}"
+    updates.write.parquet(staging)
+    try:
+        return _merge_staged(spark, path, spark.read.parquet(staging), keys, partition_col, columns, read_schema)
+    finally:
+        _remove_own_folder(spark, staging)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def _merge_staged(spark, path, updates, keys, partition_col, columns, read_schema) -> list | None:
     dates = touched_partitions(updates, partition_col)
-    if not dates:
+    if dates is not None and not dates:
         return dates
     reader = spark.read
     if read_schema is not None:
         reader = reader.schema(read_schema)
-    current = reader.parquet(path).where(F.col(partition_col).isin(dates))
+    current = reader.parquet(path)
+    if dates is not None:
+        current = current.where(F.col(partition_col).isin(dates))
     merged = merge_rows(current, updates, keys)
     ordered = [c for c in columns if c in merged.columns] + [c for c in merged.columns if c not in columns]
     write_partitions(merged.select(*ordered), path, partition_col)

@@ -44,11 +44,12 @@ def land_month(df: DataFrame, root: str, year: int, month: int) -> DataFrame:
 def land(df_with_partition: DataFrame, root: str) -> DataFrame:
     """Write rows carrying text ``year`` and ``month`` columns into the raw zone.
 
-    Rows are clustered by month before the write, so each month is written by
-    few tasks; dynamic overwrite replaces exactly the months written.
+    Rows are rebalanced by month before the write: each month goes to few tasks,
+    and adaptive execution splits a month that holds a large share of the rows.
+    Dynamic overwrite replaces exactly the months written.
     """
     (
-        df_with_partition.repartition("year", "month")
+        df_with_partition.hint("rebalance", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")

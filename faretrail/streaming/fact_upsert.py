@@ -37,21 +37,24 @@ def upsert_batch(
 ) -> None:
     """Merge one batch of bronze rows into the stored winners and the fact."""
     winners = latest_valid_copies(batch.select(*BRONZE_COLUMNS), cfg).withColumn(PART, F.to_date(PICKUP))
+    # Computed once (checkpointed to shared storage) for both the touched dates and the merge.
+    winners = winners.checkpoint(eager=True)
     dates = touched_partitions(winners, PART)
-    if not dates:
+    if dates is not None and not dates:
         return
+    in_dates = F.col(PART).isin(dates) if dates is not None else F.lit(True)
     latest_schema = T.StructType(
         BRONZE_SCHEMA.fields + [T.StructField("trip_id", T.StringType()), T.StructField(PART, T.DateType())]
     )
     if path_exists(spark, latest_path):
-        stored = spark.read.schema(latest_schema).parquet(latest_path).where(F.col(PART).isin(dates))
+        stored = spark.read.schema(latest_schema).parquet(latest_path).where(in_dates)
         candidates = stored.unionByName(winners)
     else:
         candidates = winners
     merged = dedup_latest(candidates, ["trip_id"], latest_copy_order(BRONZE_COLUMNS))
     write_partitions(merged.select(*latest_schema.fieldNames()), latest_path, PART)
 
-    refreshed = spark.read.schema(latest_schema).parquet(latest_path).where(F.col(PART).isin(dates))
+    refreshed = spark.read.schema(latest_schema).parquet(latest_path).where(in_dates)
     staged = conform_trips(refreshed.drop(PART))
     fact = trip_fact(staged, dim_date(spark, cfg), cfg)
     write_partitions(fact.select(*FACT_COLUMNS), fact_path, "pickup_date_id")
