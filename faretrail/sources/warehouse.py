@@ -53,7 +53,11 @@ class Warehouse:
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "Warehouse":
-        """A warehouse in a new folder of its own, with catalog names unique to the run."""
+        """A warehouse in a new folder of its own under the shared root.
+
+        Catalog names are ``<layer>.<name>``; a later run re-points them to its own
+        folder, while DataFrames already read keep reading the folder they came from.
+        """
         root = new_run_root(spark, job)
         return cls(spark, root, catalog_prefix="")
 
