@@ -107,10 +107,9 @@ def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) ->
             quality.check_reconciliation(fact, {k: gold[k] for k in MART_NAMES if k != "rejection_rate"}),
         ),
     ]
-    for name, key in [("trips_by_month", "year_month"), ("trips_by_vendor", None),
+    for name, key in [("trips_by_month", "year_month"), ("trips_by_vendor", "vendor_id"),
                       ("revenue_by_payment", "payment_type_description"), ("rejection_rate", "reject_reason")]:
-        if key:
-            checks.append(quality.Check(f"{name}_key", E, quality.check_unique(gold[name], key)))
+        checks.append(quality.Check(f"{name}_key", E, quality.check_unique(gold[name], key)))
     checks.append(
         quality.Check("revenue_by_zone_key", E, quality.check_unique_combination(gold["revenue_by_zone"], ["borough", "zone_name"]))
     )
