@@ -105,6 +105,19 @@ def revenue_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_dropoff_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per dropoff (borough, zone name), like ``revenue_by_zone`` for where trips end.
+
+    Highest revenue first.
+    """
+    out = _summary_through_dimension(
+        fact, "dropoff_location_id", zones, "zone_id", ["borough", "zone_name"], REVENUE
+    )
+    return out.select("borough", "zone_name", "trip_count", "total_revenue", "avg_ticket").orderBy(
+        F.col("total_revenue").desc_nulls_last(), "borough", "zone_name"
+    )
+
+
 def revenue_by_payment(fact: DataFrame, payments: DataFrame) -> DataFrame:
     """Per payment description: trips, revenue, ticket, total and mean tip. Highest revenue first.
 

@@ -44,6 +44,12 @@ FROM {FACT} f JOIN zone_lookup z ON f.pickup_location_id = z.LocationID
 GROUP BY 1, 2 ORDER BY total_revenue DESC NULLS LAST, 1, 2
 """
 
+REVENUE_BY_DROPOFF_ZONE_SQL = f"""
+SELECT z.Borough AS borough, z.Zone AS zone_name, {REVENUE}
+FROM {FACT} f JOIN zone_lookup z ON f.dropoff_location_id = z.LocationID
+GROUP BY 1, 2 ORDER BY total_revenue DESC NULLS LAST, 1, 2
+"""
+
 REVENUE_BY_PAYMENT_SQL = f"""
 SELECT p.payment_type_description, {REVENUE},
   {total('tip_amount')} AS total_tips, {mean('tip_amount')} AS avg_tip

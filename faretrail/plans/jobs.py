@@ -171,6 +171,12 @@ def revenue_by_zone_job(spark: SparkSession, folder: str) -> DataFrame:
     return _mart(spark, "revenue_by_zone", df, [F.col("total_revenue").desc_nulls_last(), "borough", "zone_name"])
 
 
+def revenue_by_dropoff_zone_job(spark: SparkSession, folder: str) -> DataFrame:
+    df = marts.revenue_by_dropoff_zone(_fact(spark, folder), dim_zone(zones(spark, folder)))
+    return _mart(spark, "revenue_by_dropoff_zone", df,
+                 [F.col("total_revenue").desc_nulls_last(), "borough", "zone_name"])
+
+
 def revenue_by_payment_job(spark: SparkSession, folder: str) -> DataFrame:
     df = marts.revenue_by_payment(_fact(spark, folder), dim_payment_type(payments(spark, folder)))
     return _mart(spark, "revenue_by_payment", df,

@@ -31,6 +31,7 @@ CASES = [
     (jobs.trips_by_vendor_job, marts_sql.TRIPS_BY_VENDOR_SQL),
     (jobs.revenue_by_zone_job, marts_sql.REVENUE_BY_ZONE_SQL),
     (jobs.revenue_by_payment_job, marts_sql.REVENUE_BY_PAYMENT_SQL),
+    (jobs.revenue_by_dropoff_zone_job, marts_sql.REVENUE_BY_DROPOFF_ZONE_SQL),
     (jobs.rejection_rate_job, marts_sql.REJECTION_RATE_SQL),
     (jobs.rejection_rate_by_load_job, marts_sql.REJECTION_RATE_BY_LOAD_SQL),
     (jobs.trips_by_pickup_hour_job, marts_sql.TRIPS_BY_PICKUP_HOUR_SQL),
