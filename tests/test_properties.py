@@ -145,3 +145,21 @@ def test_upsert_beyond_listable_partitions_rewrites_all_exactly(spark, data_dir,
     expected = rows(merge_rows(fact, updates, ["trip_id"]).select(*FACT_COLUMNS).collect())
     assert incremental.upsert_partitioned(spark, path, updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, FACT_SCHEMA) is None
     assert rows(spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS).collect()) == expected
+
+
+def test_valid_and_quarantined_rows_partition_bronze(spark, data_dir):
+    from faretrail.operators.cleanse import filter_valid_trips, quarantine_all_rules
+    from faretrail.operators.marts import rejection_rate_by_load
+    from faretrail.schema import BRONZE_COLUMNS
+
+    bronze = jobs.trips(spark, os.path.join(data_dir, "odd"))
+    valid = filter_valid_trips(bronze)
+    rejected = quarantine_all_rules(bronze).select(*BRONZE_COLUMNS)
+    assert rows(valid.unionByName(rejected).collect()) == rows(bronze.collect())
+    per_load = rejection_rate_by_load(bronze).agg(F.sum("bronze_rows"), F.sum("rejected_rows")).first()
+    assert per_load[0] == bronze.count()
+    # Every pickup outside the period is invalid, whatever rule it breaks first.
+    out_of_period = (F.col("tpep_pickup_datetime") < F.lit("2024-01-01").cast("timestamp_ntz")) | (
+        F.col("tpep_pickup_datetime") >= F.lit("2025-01-01").cast("timestamp_ntz")
+    )
+    assert per_load[1] == rejected.where(out_of_period).count()
