@@ -154,11 +154,17 @@ class BronzeTable:
         )
 
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The whole table as a stream of files: base parts first, then every load as it lands."""
-        schema = self.schema() if self.exists() else self.spark.read.parquet(*self.base_paths).schema
+        """The whole table as a stream of files: base parts first, then every load as it lands.
+
+        The table is created (its schema stored) if absent, so the stream always
+        has the same sources and its checkpoint stays valid across restarts,
+        whether or not any load existed when it first started.
+        """
+        if not self.exists():
+            self._write_schema(self.spark.read.parquet(*self.base_paths).schema)
+        schema = self.schema()
         streams = [file_stream(self.spark, p, schema, max_files_per_trigger) for p in self.base_paths]
-        if self.exists():
-            streams.append(file_stream(self.spark, self.path, schema, max_files_per_trigger))
+        streams.append(file_stream(self.spark, self.path, schema, max_files_per_trigger))
         out = streams[0]
         for s in streams[1:]:
             out = out.unionByName(s)

@@ -42,3 +42,21 @@ def test_monitor_equals_batch_counts(spark, data_dir, scratch):
     expected = rejection_rate_by_load(spark.read.parquet(base)).collect()
     assert sorted(got) == sorted(expected)
     assert dt.datetime  # the counts above come from one load of the whole file
+
+
+def test_fact_upsert_picks_up_a_load_after_restart(spark, data_dir, scratch):
+    from faretrail.plans.build import fact_from_bronze
+    from faretrail.streaming.fact_upsert import read_fact, start_fact_upsert
+    from tests.helpers import rows
+
+    folder = os.path.join(data_dir, "odd")
+    table = BronzeTable(spark, f"{scratch}/bronze", base_paths=(f"{folder}/trip_records.parquet",))
+    latest, fact, checkpoint = f"{scratch}/latest", f"{scratch}/fact", f"{scratch}/checkpoint"
+    start_fact_upsert(spark, table.read_stream(1), latest, fact, checkpoint).awaitTermination()
+    first = read_fact(spark, fact)
+    assert rows(first.collect()) == rows(fact_from_bronze(spark, jobs.trips(spark, folder)).collect())
+    # The delivery lands while the stream is stopped; the restarted stream takes only it.
+    table.append(jobs.stamped_delivery(spark, folder))
+    start_fact_upsert(spark, table.read_stream(1), latest, fact, checkpoint).awaitTermination()
+    expected = fact_from_bronze(spark, jobs.bronze_after_delivery(spark, folder))
+    assert rows(read_fact(spark, fact).collect()) == rows(expected.collect())
