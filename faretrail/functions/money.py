@@ -36,11 +36,6 @@ def rounded_quotient(numerator: Column, denominator: Column, scale: int) -> Colu
     return F.when(d > 0, (signed.cast("decimal(38,0)") / F.lit(10**scale)).cast("double"))
 
 
-def exact_sum(col: str | Column) -> Column:
-    """Exact sum of a two-decimal amount, as a decimal aggregate (NULL when all inputs are NULL)."""
-    return F.sum(as_cents(col))
-
-
 def finish_sum(sum_col: Column) -> Column:
     """Present an exact decimal sum as a double."""
     return sum_col.cast("double")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,6 @@ from faretrail.functions.clock import ntz
 
 EMPTY_TARGET_START = dt.datetime(1900, 1, 1)
 
-# Up to this many touched partitions (about 27 years of days) are listed and
-# used as a partition filter; beyond it the whole table is merged and rewritten.
-MAX_TOUCHED_PARTITIONS = 10_000
-
 
 def latest_value(df: DataFrame, col: str, partition_col: str | None = None, partitions: list | None = None):
     """``max(col)`` of a table, reading only its newest partition when ``col`` lies in it.
@@ -79,10 +76,19 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(updates, allowMissingColumns=True)
 
 
-def touched_partitions(updates: DataFrame, partition_col: str) -> list | None:
-    """Distinct partition values of ``updates``; ``None`` when there are too many to list."""
-    values = [r[0] for r in updates.select(partition_col).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    return None if len(values) > MAX_TOUCHED_PARTITIONS else values
+def touched_partitions(updates: DataFrame, partition_col: str) -> list:
+    """Distinct partition values of ``updates``: at most as many as the table has partitions."""
+    return [r[0] for r in updates.select(partition_col).distinct().collect()]
+
+
+@contextmanager
+def stored_once(df: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """``df`` written to the new folder ``folder`` and read back, for use by several steps; removed at the end."""
+    df.write.mode("errorifexists").parquet(folder)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
+    finally:
+        _remove_own_folder(df.sparkSession, folder)
 
 
 def cluster_for_write(df: DataFrame, partition_col: str) -> DataFrame:
@@ -117,8 +123,8 @@ def upsert_partitioned(
 ) -> list:
     """Upsert ``updates`` into the table at ``path``, rewriting only the touched partitions.
 
-    Returns the touched partition values (``None`` when there were too many to
-    list, in which case every partition was merged and rewritten).
+    Returns the touched partition values. Columns of ``read_schema``, the table's own
+    schema, stay even if the updates lack them.
 
     A key never changes partition (the partition derives from the key), so each
     touched partition is rebuilt from its own old rows and the updates that fall
@@ -129,12 +135,8 @@ def upsert_partitioned(
     # written once to a hidden folder inside the table (Parquet scans skip names
     # starting with '_'), so the upstream staging shuffle runs once and both steps
     # see the same rows. The folder is removed after the merge commits.
-    staging = f"{path.rstrip('/')}/_updates-{uuid.uuid4().hex}"
-    updates.write.parquet(staging)
-    try:
-        return _merge_staged(spark, path, spark.read.parquet(staging), keys, partition_col, columns, read_schema)
-    finally:
-        _remove_own_folder(spark, staging)
+    with stored_once(updates, f"{path.rstrip('/')}/_updates-{uuid.uuid4().hex}") as staged:
+        return _merge_staged(spark, path, staged, keys, partition_col, columns, read_schema)
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -143,16 +145,14 @@ def _remove_own_folder(spark: SparkSession, folder: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
-def _merge_staged(spark, path, updates, keys, partition_col, columns, read_schema) -> list | None:
+def _merge_staged(spark, path, updates, keys, partition_col, columns, read_schema) -> list:
     dates = touched_partitions(updates, partition_col)
-    if dates is not None and not dates:
+    if not dates:
         return dates
     reader = spark.read
     if read_schema is not None:
         reader = reader.schema(read_schema)
-    current = reader.parquet(path)
-    if dates is not None:
-        current = current.where(F.col(partition_col).isin(dates))
+    current = reader.parquet(path).where(F.col(partition_col).isin(dates))
     merged = merge_rows(current, updates, keys)
     ordered = [c for c in columns if c in merged.columns] + [c for c in merged.columns if c not in columns]
     write_partitions(merged.select(*ordered), path, partition_col)

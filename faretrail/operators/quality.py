@@ -86,25 +86,28 @@ def dropoff_not_after_pickup(pickup: str, dropoff: str) -> Column:
     return F.col(pickup).isNotNull() & F.col(dropoff).isNotNull() & (F.col(dropoff) <= F.col(pickup))
 
 
-# Parents with at most this many keys are checked with an in-list on each child row.
-MAX_INLIST_KEYS = 10_000
+def check_relationships(child: DataFrame, parents: Sequence[tuple[str, str, DataFrame, str]], id_col: str) -> DataFrame:
+    """Orphans of several relationships in one pass over ``child``: (check_name, id, missing_id).
+
+    ``parents`` lists (check name, child column, parent, parent field). Each small parent
+    is broadcast. A child row gives one result row for every parent it lacks.
+    """
+    missing = []
+    for i, (name, col, parent, field) in enumerate(parents):
+        key = f"_parent_{i}"
+        keys = parent.select(F.col(field).alias(key)).where(F.col(key).isNotNull()).distinct()
+        child = child.join(broadcast_if_small(keys), F.col(col) == F.col(key), "left")
+        orphan = F.struct(F.lit(name).alias("check_name"), F.col(col).cast("int").alias("missing_id"))
+        missing.append(F.when(F.col(col).isNotNull() & F.col(key).isNull(), orphan))
+    found = child.select(id_col, F.explode(F.array_compact(F.array(*missing))).alias("m"))
+    return found.select("m.check_name", id_col, "m.missing_id")
 
 
 def relationship_rule(
     child: DataFrame, col: str, parent: DataFrame, field: str, id_col: str, name: str, severity: str = ERROR
 ) -> Check:
-    """``check_relationship`` for the report.
-
-    A parent of a few thousand keys (a dimension) becomes an in-list, so the
-    check is a row rule counted in the child's single report pass. A larger
-    parent keeps the anti-join.
-    """
-    violations = check_relationship(child, col, parent, field, id_col)
-    keys = [r[0] for r in parent.select(field).distinct().limit(MAX_INLIST_KEYS + 1).collect()]
-    if len(keys) > MAX_INLIST_KEYS:
-        return Check(name, severity, violations)
-    orphan = F.col(col).isNotNull() & ~F.col(col).isin([k for k in keys if k is not None])
-    return row_rule(child, orphan, violations, name, severity)
+    """``check_relationship`` for the report."""
+    return Check(name, severity, check_relationship(child, col, parent, field, id_col))
 
 
 def check_dropoff_after_pickup(df: DataFrame, pickup: str, dropoff: str, id_col: str = "trip_id") -> DataFrame:

@@ -38,6 +38,7 @@ def latest_valid_copies(
         valid = valid.where(F.col(PICKUP) >= ntz(since))
     keyed = with_trip_id(valid)
     present = [c for c in BRONZE_COLUMNS if c in bronze.columns]
+    present += sorted(c for c in bronze.columns if c not in BRONZE_COLUMNS)
     return dedup_latest(keyed, ["trip_id", PICKUP], latest_copy_order(present))
 
 

@@ -20,6 +20,7 @@ from faretrail.operators.facts import trip_fact
 from faretrail.operators.incremental import cluster_for_write, lookback_cutoff, upsert_partitioned
 from faretrail.operators.trips import staged_trips
 from faretrail.schema import FACT_COLUMNS, FACT_SCHEMA
+from faretrail.sources.bronze import widen_schema
 from faretrail.sources.warehouse import Warehouse
 
 FACT = ("silver", "trip_fact")
@@ -117,9 +118,14 @@ def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) ->
 
 
 def run_checks(wh: Warehouse, checks: list[quality.Check]) -> tuple[DataFrame, bool]:
-    """Store the check report and say whether an error-severity check failed."""
+    """Store the check report and the run's status; say whether an error-severity check failed.
+
+    ``silver.run_status`` has one row, ``failed``, for whoever decides on publishing.
+    """
     report = wh.write_table(quality.quality_report(checks), "silver", "quality_report")
-    return report, quality.failed(report.collect())
+    failed = quality.failed(report.collect())
+    wh.write_table(wh.spark.createDataFrame([(failed,)], "failed boolean"), "silver", "run_status")
+    return report, failed
 
 
 def full_build(
@@ -138,9 +144,9 @@ def full_build(
     wh.write_table(zone_seed, "bronze", "zone_lookup")
     wh.write_table(payment_seed, "bronze", "payment_codes")
     write_dimensions(wh, zone_seed, payment_seed, cfg)
-    wh.publish_view(staged_trips(bronze, cfg), "silver", "staged_trips")
+    staged = wh.publish_view(staged_trips(bronze, cfg), "silver", "staged_trips")
     rejected = wh.write_table(quarantine_trips(bronze, cfg), "silver", "rejected_trips")
-    fact = write_fact(wh, fact_from_bronze(spark, bronze, cfg))
+    fact = write_fact(wh, trip_fact(staged, dim_date(spark, cfg), cfg))
     gold = build_marts(wh, fact, rejected)
     report, failed = run_checks(wh, build_checks(wh, fact, gold))
     return BuildResult(fact, report, failed)
@@ -150,6 +156,17 @@ def read_fact(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(FACT_SCHEMA).parquet(wh.path(*FACT)).select(*FACT_COLUMNS)
 
 
+def merge_into_fact(wh: Warehouse, updates: DataFrame) -> list:
+    """Upsert fact rows by trip id; returns the pickup dates rewritten.
+
+    The table keeps its own columns and gains those that only the updates have.
+    """
+    stored = wh.table(*FACT).schema if wh.has(*FACT) else FACT_SCHEMA
+    touched = upsert_partitioned(wh.spark, wh.path(*FACT), updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, stored)
+    wh.register_table(*FACT, widen_schema(stored, updates.schema), ["pickup_date_id"])
+    return touched
+
+
 @dataclass
 class Refresh:
     fact: DataFrame
@@ -176,8 +193,5 @@ def incremental_refresh(
         partitions = wh.partition_values(*FACT)
     cutoff = lookback_cutoff(stored, "pickup_at", cfg.lookback_days, "pickup_date_id", partitions)
     updates = fact_from_bronze(spark, bronze, cfg, since=cutoff)
-    touched = upsert_partitioned(
-        spark, wh.path(*FACT), updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, read_schema=FACT_SCHEMA
-    )
-    wh.register_table(*FACT, FACT_SCHEMA, ["pickup_date_id"])
+    touched = merge_into_fact(wh, updates)
     return Refresh(wh.table(*FACT), touched)

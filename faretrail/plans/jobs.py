@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from faretrail.config import DEFAULT_CONFIG
 from faretrail.functions.clock import date_lit
@@ -28,7 +27,7 @@ from faretrail.operators.cleanse import (
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_metrics
 from faretrail.operators.history import capture_dates, history_as_of, scd2_snapshot, version_history
-from faretrail.operators.incremental import update_where, upsert_partitioned, write_partitions
+from faretrail.operators.incremental import update_where, write_partitions
 from faretrail.operators.trips import latest_valid_copies, staged_trips, with_trip_id
 from faretrail.plans import build
 from faretrail.plans.build import FACT, fact_from_bronze
@@ -222,7 +221,7 @@ def publish_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     wh.register_external(input_path(folder, "trip_records"), "bronze", "trip_records")
     counts = None
     for p in wh.published:
-        if p.layer not in ("bronze", "silver", "gold") or p.name == "quality_report":
+        if p.layer not in ("bronze", "silver", "gold") or p.name in ("quality_report", "run_status"):
             continue
         one = wh.table(p.layer, p.name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(p.layer).alias("layer"), F.lit(p.name).alias("name"), F.lit(p.kind).alias("kind"), "row_count"
@@ -246,18 +245,16 @@ def merge_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "merge_upsert")
     loaded_fact(spark, wh, folder)
     updates = fact_from_bronze(spark, stamped_delivery(spark, folder))
-    upsert_partitioned(spark, wh.path(*FACT), updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, FACT_SCHEMA)
-    return _fact_table(wh)
+    build.merge_into_fact(wh, updates)
+    return wh.table(*FACT)
 
 
 def merge_new_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "merge_new_columns")
     loaded_fact(spark, wh, folder)
     updates = fact_from_bronze(spark, stamped_delivery(spark, folder, keep_new_columns=True))
-    wide = T.StructType(FACT_SCHEMA.fields + [T.StructField("cbd_congestion_fee", T.DoubleType())])
-    upsert_partitioned(spark, wh.path(*FACT), updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, FACT_SCHEMA)
-    wh.register_table(*FACT, wide, ["pickup_date_id"])
-    return spark.read.schema(wide).parquet(wh.path(*FACT)).select(*wide.fieldNames())
+    build.merge_into_fact(wh, updates)
+    return wh.table(*FACT)
 
 
 def incremental_build_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,19 +504,13 @@ def check_unique_combination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationship_job(spark: SparkSession, folder: str) -> DataFrame:
-    fact = _fact(spark, folder)
     zone_ids, codes = zones(spark, folder), payments(spark, folder)
-    out = None
-    for name, col, parent, field in [
+    parents = [
         ("pickup_zone", "pickup_location_id", zone_ids, "LocationID"),
         ("dropoff_zone", "dropoff_location_id", zone_ids, "LocationID"),
         ("payment_type", "payment_type_id", codes, "payment_type_id"),
-    ]:
-        one = quality.check_relationship(fact, col, parent, field, "trip_id").select(
-            F.lit(name).alias("check_name"), "trip_id", F.col(col).cast("int").alias("missing_id")
-        )
-        out = one if out is None else out.unionByName(one)
-    return out
+    ]
+    return quality.check_relationships(_fact(spark, folder), parents, "trip_id")
 
 
 def check_dropoff_after_pickup_job(spark: SparkSession, folder: str) -> DataFrame:

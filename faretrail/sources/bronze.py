@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from faretrail.functions.clock import ntz
 from faretrail.schema import BRONZE_SCHEMA
+from faretrail.sources.tables import is_file
 
 SCHEMA_DIR = "_schema"
 
@@ -33,6 +34,9 @@ _READ_WIDENINGS = {
     ("tinyint", "int"),
     ("tinyint", "bigint"),
     ("float", "double"),
+    ("int", "double"),
+    ("smallint", "double"),
+    ("tinyint", "double"),
 }
 
 
@@ -41,7 +45,8 @@ def widen_schema(current: T.StructType, incoming: T.StructType) -> T.StructType:
 
     Names match case-insensitively and keep the table's spelling. A column whose
     incoming type is a read-compatible widening of the stored one takes the wider
-    type; new columns are appended at the end. Nothing is dropped or narrowed.
+    type; new columns are appended at the end. Nothing is dropped or narrowed: a
+    column whose two types have no common one that keeps every value is refused.
     """
     fields = list(current.fields)
     index = {f.name.lower(): i for i, f in enumerate(fields)}
@@ -52,8 +57,11 @@ def widen_schema(current: T.StructType, incoming: T.StructType) -> T.StructType:
             fields.append(T.StructField(f.name, f.dataType, True))
             continue
         old = fields[i]
-        if (old.dataType.simpleString(), f.dataType.simpleString()) in _READ_WIDENINGS:
+        types = (old.dataType.simpleString(), f.dataType.simpleString())
+        if types in _READ_WIDENINGS:
             fields[i] = T.StructField(old.name, f.dataType, True)
+        elif types[0] != types[1] and types[::-1] not in _READ_WIDENINGS:
+            raise ValueError(f"column {old.name}: no type holds all values of {types[0]} and {types[1]}")
     return T.StructType(fields)
 
 
@@ -174,11 +182,11 @@ class BronzeTable:
 def file_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files under ``path`` (or the single file ``path``) as a stream of new files."""
+    """Parquet files under the folder ``path`` (or the single file ``path``) as a stream of new files."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
+    if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.option("recursiveFileLookup", "true").parquet(path)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.functions.clock import ntz
+from faretrail.sources.bronze import widen_schema
 
 YEAR_IN_KEY = r"year=(\d{4})"
 MONTH_IN_KEY = r"month=(\d{1,2})"
@@ -63,12 +66,37 @@ def land(df_with_partition: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
+def parquet_files(spark: SparkSession, root: str) -> list[str]:
+    """Paths of every ``*.parquet`` file under ``root``, sorted."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return sorted(r.path for r in files.load(root).select("path").collect())
+
+
+def files_schema(spark: SparkSession, paths: list[str]) -> T.StructType:
+    """The narrowest schema that holds every column and value of the given Parquet files.
+
+    Spark merges the footers in parallel but refuses columns of different types.
+    The list is then halved until each part agrees, and the parts are widened to
+    one schema, so neighbouring files of one layout are read together.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    except (PySparkException, Py4JJavaError) as e:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(e):
+            raise
+    half = len(paths) // 2
+    return widen_schema(files_schema(spark, paths[:half]), files_schema(spark, paths[half:]))
+
+
 def scan_raw(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """Every ``*.parquet`` file under ``root`` at any depth; files of other kinds are skipped.
 
-    Folder names are not turned into columns: the rows carry the files' own columns.
+    Files may differ in their columns and number widths: rows carry all columns, NULL
+    where their file has none. Folder names are not turned into columns.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    if schema is None and (files := parquet_files(spark, root)):
+        schema = files_schema(spark, files)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(root)

@@ -33,6 +33,7 @@ def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", "\0")  # else a quoted empty text is NULL too
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)

@@ -1,8 +1,8 @@
 """A layered warehouse on shared storage: bronze, silver and gold namespaces.
 
 Tables are Parquet directories under ``<root>/<layer>/<name>`` registered in the
-session catalog as ``<layer>.<name>``; views are registered as temporary views
-named ``<layer>_<name>``. The root lives under the shared folder the cluster
+catalog as ``<layer>.<name>``; views are catalog views of the same form, so other
+sessions can read both. Each run has a prefix of its own for its layers. The root lives under the shared folder the cluster
 names in ``spark.checkpoint.dir``, so written tables survive executor loss and
 can cut long lineages.
 """
@@ -55,11 +55,11 @@ class Warehouse:
     def for_run(cls, spark: SparkSession, job: str) -> "Warehouse":
         """A warehouse in a new folder of its own under the shared root.
 
-        Catalog names are ``<layer>.<name>``; a later run re-points them to its own
-        folder, while DataFrames already read keep reading the folder they came from.
+        Catalog names are ``run_<id>_<layer>.<name>``, so runs sharing a catalog never
+        replace each other's tables.
         """
         root = new_run_root(spark, job)
-        return cls(spark, root, catalog_prefix="")
+        return cls(spark, root, catalog_prefix=f"run_{root.rpartition('-')[2]}_")
 
     def path(self, layer: str, name: str) -> str:
         if layer not in LAYERS:
@@ -87,7 +87,7 @@ class Warehouse:
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return it read back by name."""
         path = self.path(layer, name)
-        writer = df.write.mode("overwrite").format("parquet")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
@@ -162,23 +162,21 @@ class Warehouse:
         return self.table(layer, name)
 
     def publish_view(self, df: DataFrame, layer: str, name: str) -> DataFrame:
-        """Expose ``df`` by name without storing it: a view recomputed on every read."""
-        view = f"{self.database(layer)}_{name}"
-        df.createOrReplaceTempView(view)
+        """Store the rows of ``df`` once and expose them as a catalog view, readable from any session of the catalog."""
+        self._ensure_database(layer)
+        rows = f"{self.path(layer, name)}_rows"
+        df.write.mode("overwrite").parquet(rows)
+        view = f"{self.database(layer)}.{name}"
+        columns = ", ".join(f"`{c}`" for c in df.columns)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(view)} AS SELECT {columns} FROM parquet.`{rows}`")
         self._record(Published(layer, name, "view", view, list(df.columns)))
-        return self.spark.table(view)
+        return self.table(layer, name)
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A published object read back by its catalog name, columns in written order."""
         entry = self._entry(layer, name)
         return self.spark.table(entry.catalog_name).select(*entry.columns)
 
-    def read_path(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read.format("parquet")
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(self.path(layer, name))
-
 
 def _quoted(catalog_name: str) -> str:
     return ".".join(f"`{part}`" for part in catalog_name.split("."))

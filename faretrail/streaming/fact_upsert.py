@@ -10,6 +10,8 @@ replayed batch picks the same winners, so replays change nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from faretrail.operators.cleanse import PICKUP, conform_trips
 from faretrail.operators.dedup import dedup_latest, latest_copy_order
 from faretrail.operators.dimensions import dim_date
 from faretrail.operators.facts import trip_fact
-from faretrail.operators.incremental import touched_partitions, write_partitions
+from faretrail.operators.incremental import stored_once, touched_partitions, write_partitions
 from faretrail.operators.trips import latest_valid_copies
 from faretrail.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from faretrail.sources.tables import path_exists
@@ -37,12 +39,15 @@ def upsert_batch(
 ) -> None:
     """Merge one batch of bronze rows into the stored winners and the fact."""
     winners = latest_valid_copies(batch.select(*BRONZE_COLUMNS), cfg).withColumn(PART, F.to_date(PICKUP))
-    # Computed once (checkpointed to shared storage) for both the touched dates and the merge.
-    winners = winners.checkpoint(eager=True)
+    with stored_once(winners, f"{latest_path.rstrip('/')}-batch-{uuid.uuid4().hex}") as stored_winners:
+        _merge_winners(spark, stored_winners, latest_path, fact_path, cfg)
+
+
+def _merge_winners(spark: SparkSession, winners: DataFrame, latest_path: str, fact_path: str, cfg: BuildConfig) -> None:
     dates = touched_partitions(winners, PART)
-    if dates is not None and not dates:
+    if not dates:
         return
-    in_dates = F.col(PART).isin(dates) if dates is not None else F.lit(True)
+    in_dates = F.col(PART).isin(dates)
     latest_schema = T.StructType(
         BRONZE_SCHEMA.fields + [T.StructField("trip_id", T.StringType()), T.StructField(PART, T.DateType())]
     )

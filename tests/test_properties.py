@@ -133,17 +133,17 @@ def test_capture_of_touched_dates_equals_full_capture(spark, data_dir, scratch):
     assert got.where(F.col("valid_to").isNotNull()).count() > 0
 
 
-def test_upsert_beyond_listable_partitions_rewrites_all_exactly(spark, data_dir, scratch, monkeypatch):
+def test_upsert_names_the_partitions_it_rewrites(spark, data_dir, scratch):
     import faretrail.operators.incremental as incremental
 
-    monkeypatch.setattr(incremental, "MAX_TOUCHED_PARTITIONS", 1)
     folder = os.path.join(data_dir, "sf0.001")
     fact = fact_from_bronze(spark, jobs.trips(spark, folder))
     path = f"{scratch}/fact"
     fact.write.partitionBy("pickup_date_id").parquet(path)
     updates = fact_from_bronze(spark, jobs.stamped_delivery(spark, folder))
     expected = rows(merge_rows(fact, updates, ["trip_id"]).select(*FACT_COLUMNS).collect())
-    assert incremental.upsert_partitioned(spark, path, updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, FACT_SCHEMA) is None
+    touched = incremental.upsert_partitioned(spark, path, updates, ["trip_id"], "pickup_date_id", FACT_COLUMNS, FACT_SCHEMA)
+    assert set(touched) == {r[0] for r in updates.select("pickup_date_id").collect()}
     assert rows(spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS).collect()) == expected
 
 

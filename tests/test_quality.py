@@ -72,7 +72,6 @@ def test_relationship_rule_counts_like_anti_join(spark, data_dir):
         quality.relationship_rule(fact, "pickup_location_id", zones, "zone_id", "trip_id", "pickup"),
         quality.relationship_rule(fact, "payment_type_id", payments, "payment_type_id", "trip_id", "payment"),
     ]
-    assert all(c.per_row is not None for c in checks)
     report = {r["check_name"]: r["violations"] for r in quality.quality_report(checks).collect()}
     assert report == {c.name: c.violations.count() for c in checks}
     assert report["payment"] > 0

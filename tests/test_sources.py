@@ -72,4 +72,4 @@ def test_seed_keeps_text_values(spark, scratch):
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
     rows = {r["LocationID"]: r for r in load_seed(spark, path, ZONE_SEED_SCHEMA).collect()}
     assert rows[1]["Borough"] == "N/A" and rows[1]["Zone"] == "Zoné, North/South"
-    assert rows[2]["Zone"] is None
+    assert rows[2]["Zone"] == ""

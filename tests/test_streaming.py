@@ -17,14 +17,13 @@ def test_file_stream_loads_each_file_once(spark, data_dir, scratch):
     delivery = jobs.delivery(spark, folder).drop("delivery_file")
     raw = f"{scratch}/raw"
     delivery.where(F.col("PULocationID") % 2 == 0).write.parquet(f"{raw}/landing/one.parquet")
-    schema = delivery.schema
     table = BronzeTable(spark, f"{scratch}/bronze")
     checkpoint = f"{scratch}/checkpoint"
-    stream_files_into_bronze(spark, raw, schema, table, checkpoint, 1).awaitTermination()
+    stream_files_into_bronze(spark, raw, table, checkpoint, 1).awaitTermination()
     after_first = table.read().count()
     delivery.where(F.col("PULocationID") % 2 != 0).write.parquet(f"{raw}/landing/two.parquet")
-    stream_files_into_bronze(spark, raw, schema, table, checkpoint, 1).awaitTermination()
-    stream_files_into_bronze(spark, raw, schema, table, checkpoint, 1).awaitTermination()
+    stream_files_into_bronze(spark, raw, table, checkpoint, 1).awaitTermination()
+    stream_files_into_bronze(spark, raw, table, checkpoint, 1).awaitTermination()
     final = table.read()
     assert after_first < final.count()
     assert final.count() == delivery.where(F.col("PULocationID").isNotNull()).count()
