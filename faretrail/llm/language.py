@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 SLOT_BITS = 18
 PROBES = 3
 UNKNOWN = "und"
+SAMPLE_SEED = 7
 SIZES = (2, 3)
 MIN_SHARE = 3e-4
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -86,7 +87,7 @@ class LanguageFilter:
 
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = 3000) -> LanguageFilter:
-    """Fit the filters on about ``sample_docs`` labelled texts of each language, chosen by their hash.
+    """Fit the filters on about ``sample_docs`` random labelled texts of each language.
 
     An n-gram belongs to a language if it makes up ``MIN_SHARE`` of the language's
     n-grams of its length, which also bounds the n-grams collected here. Rows without
@@ -98,7 +99,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", sam
         return LanguageFilter.build([], np.zeros(0, np.uint64), np.zeros(0, np.int64))
     languages = sorted(sizes)
     odds = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, sample_docs / sizes[k]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < odds[F.col("lang")] * 1_000_000)
+    sample = rows.where(F.rand(SAMPLE_SEED) < odds[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,6 +34,7 @@ DIGITS = re.compile(r"[0-9]+")
 SAME_DIGITS = 7
 REPEAT_PRIOR = 6.0
 MIN_BELIEF = 0.9
+SAMPLE_SEED = 7
 
 
 def _digits(piece: str) -> str:
@@ -191,21 +192,18 @@ def _spread(text: str, base: list[tuple[str, int, int]], model) -> list[tuple[st
 def fit_field(docs: DataFrame, text: str = "text", max_docs: int = 1000, max_chars: int = 20_000, max_pieces: int = 50_000):
     """Train the random field on a bounded sample, labelled by the patterns.
 
-    The sample is the first ``max_docs`` texts in hash order that hold a digit
-    group or an ``@`` and have at most ``max_chars`` characters. Returns None when
-    no text qualifies; then only complete mentions are reported.
+    The sample is about ``max_docs`` random texts that hold a digit group or an ``@``
+    and have at most ``max_chars`` characters; ``max_pieces`` bounds the pieces taken
+    from them. Returns None when no text qualifies; then only complete mentions are
+    reported.
     """
 
     @F.arrow_udf("array<array<double>>")
     def examples(texts: pa.Array) -> pa.Array:
         return pa.array([_examples(t) for t in texts.to_pylist()], pa.list_(pa.list_(pa.float64())))
 
-    sample = (
-        docs.select(F.col(text).alias("t"))
-        .where((F.length("t") <= max_chars) & F.col("t").rlike("[0-9]{4}|@"))
-        .orderBy(F.xxhash64("t"), "t")
-        .limit(max_docs)
-    )
+    holds_some = docs.select(F.col(text).alias("t")).where((F.length("t") <= max_chars) & F.col("t").rlike("[0-9]{4}|@"))
+    sample = holds_some.where(F.rand(SAMPLE_SEED) < max_docs / max(1, holds_some.count()))
     rows = sample.select(F.explode(examples("t")).alias("row")).limit(max_pieces).collect()
     return _fit(np.array([r.row for r in rows])) if rows else None
 
