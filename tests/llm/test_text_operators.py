@@ -71,7 +71,7 @@ def test_licences_equal_plain_comparison(spark):
 def test_licence_in_wrapped_paragraph_and_odd_documents(spark, odd_docs):
     grant = dict(reversed(licenses.TEMPLATES))["MIT"]
     long = next(t for _, t in licenses.TEMPLATES if t.startswith("Permission is hereby"))
-    text = "Some prose first.\n\n" + long.replace(", ", ",\n") + "\n\nMore prose.\n" + grant
+    text = "Some prose first.\n\n" + long.replace(", ", ",\n") + "\n\nMore prose follows in this last paragraph.\n" + grant
     (row,) = licenses.license_scan(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
     assert row.licenses == ["MIT"] and len(row.notices) == 2
     assert {tuple(r.licenses) for r in licenses.license_scan(odd_docs).collect()} == {()}
