@@ -109,7 +109,7 @@ def test_other_sessions_see_the_staged_view_and_the_run_status(spark, small):
     assert result.failed == bool(errors)
 
 
-def test_landing_a_month_again_leaves_it_unchanged(spark, small):
+def test_landing_job_keeps_every_row(spark, small):
     landed = jobs.raw_landing_job(spark, small)
     assert landed.count() == jobs.delivery(spark, small).count()
     assert {"year", "month"} < set(landed.columns)
