@@ -193,3 +193,22 @@ def card_tip_percentage_by_month(fact: DataFrame) -> DataFrame:
         "card_trips",
         finish_mean(F.col("_sum"), F.col("card_trips")).alias("avg_tip_percentage"),
     ).orderBy("year_month")
+
+
+def typical_trip_by_route(fact: DataFrame) -> DataFrame:
+    """Per pickup and dropoff zone: trips, median and 90th percentile of minutes, median total.
+
+    Percentiles are values of real trips, without interpolation. They are merged from
+    counts per distinct value, so a busy route is summed up before the shuffle. Trips
+    without a pickup zone are left out; NULL totals don't count.
+    """
+    return (
+        fact.where(F.col("pickup_location_id").isNotNull())
+        .groupBy("pickup_location_id", "dropoff_location_id")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trip_duration_minutes)").alias("median_minutes"),
+            F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY trip_duration_minutes)").alias("p90_minutes"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_amount)").alias("median_total"),
+        )
+    )

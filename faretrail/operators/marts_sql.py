@@ -85,3 +85,17 @@ SELECT strftime(date_trunc('month', pickup_date_id), '%Y-%m') AS year_month, cou
   {mean('tip_percentage')} AS avg_tip_percentage
 FROM {FACT} WHERE payment_type_id = 1 AND tip_percentage IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def _ranked(values: str, tenths: int) -> str:
+    """The value at position ceil(n * tenths / 10) of ``values`` in ascending order."""
+    listed = f"list({values} ORDER BY {values}) FILTER (WHERE {values} IS NOT NULL)"
+    return f"({listed})[(count({values}) * {tenths} + 9) // 10]"
+
+
+TYPICAL_TRIP_BY_ROUTE_SQL = f"""
+SELECT pickup_location_id, dropoff_location_id, count(*) AS trip_count,
+  {_ranked('trip_duration_minutes', 5)} AS median_minutes, {_ranked('trip_duration_minutes', 9)} AS p90_minutes,
+  {_ranked('total_amount', 5)} AS median_total
+FROM {FACT} WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2
+"""

@@ -11,10 +11,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail.config import DEFAULT_CONFIG, BuildConfig
+from faretrail.functions.clock import date_lit
 from faretrail.operators import marts, quality
-from faretrail.operators.cleanse import quarantine_trips
+from faretrail.operators.cleanse import pickup_out_of_period, quarantine_trips
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_fact
 from faretrail.operators.incremental import cluster_for_write, lookback_cutoff, upsert_partitioned
@@ -195,3 +197,18 @@ def incremental_refresh(
     updates = fact_from_bronze(spark, bronze, cfg, since=cutoff)
     touched = merge_into_fact(wh, updates)
     return Refresh(wh.table(*FACT), touched)
+
+
+def extend_period(spark: SparkSession, wh: Warehouse, bronze: DataFrame, old: BuildConfig, new: BuildConfig) -> DataFrame:
+    """Widen the period of valid pickups from ``old`` to ``new`` and return the trips this adds to the stored fact.
+
+    Calendar, fact and quarantine change together: quarantined trips of the added
+    dates that pass the other rules join the fact, and all rows of those dates leave the
+    quarantine. Trips of the old period are neither read nor rewritten. A rerun
+    changes nothing.
+    """
+    wh.write_table(dim_date(spark, new), "silver", "dim_date")
+    merge_into_fact(wh, fact_from_bronze(spark, bronze.where(pickup_out_of_period(old)), new))
+    wh.write_table(quarantine_trips(bronze, new), "silver", "rejected_trips")
+    day = F.col("pickup_date_id")
+    return wh.table(*FACT).where((day < date_lit(old.period_start)) | (day >= date_lit(old.period_end)))

@@ -10,12 +10,14 @@ read back by name.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretrail.config import DEFAULT_CONFIG
-from faretrail.functions.clock import date_lit
+from faretrail.functions.clock import date_lit, ntz
+from faretrail.functions.joins import broadcast_if_small
 from faretrail.operators import marts, profile, quality
 from faretrail.operators.cleanse import (
     PICKUP,
@@ -28,9 +30,11 @@ from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_metrics
 from faretrail.operators.history import capture_dates, history_as_of, scd2_snapshot, version_history
 from faretrail.operators.incremental import update_where, write_partitions
+from faretrail.operators.restatement import misses_by_day, revenue_restatement
 from faretrail.operators.trips import latest_valid_copies, staged_trips, with_trip_id
 from faretrail.plans import build
 from faretrail.plans.build import FACT, fact_from_bronze
+from faretrail.plans.gated import run_gated, trip_objects
 from faretrail.schema import BRONZE_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, HISTORY_COLUMNS
 from faretrail.sources.bronze import BronzeTable, stamp_delivery
 from faretrail.sources.raw import land_deliveries
@@ -200,6 +204,10 @@ def trips_by_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
     return marts.trips_by_weekday(_fact(spark, folder), dim_date(spark))
 
 
+def typical_trip_by_route_job(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.typical_trip_by_route(_fact(spark, folder))
+
+
 def card_tip_percentage_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return marts.card_tip_percentage_by_month(_fact(spark, folder))
 
@@ -370,53 +378,95 @@ def compare_facts(candidate: DataFrame, truth: DataFrame) -> DataFrame:
     ).where(F.col("miss_kind").isNotNull())
 
 
+def lookback_misses_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    return misses_by_day(lookback_misses_job(spark, folder))
+
+
+def revenue_restatement_job(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue_restatement(_fact(spark, folder), fact_from_bronze(spark, bronze_after_delivery(spark, folder)))
+
+
+def merge_older_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the trips of reloaded files, which lack the fee, into a fact that has gained it."""
+    wh = Warehouse.for_run(spark, "merge_older_schema")
+    t = trips(spark, folder)
+    build.write_fact(wh, fact_from_bronze(spark, t))
+    build.merge_into_fact(wh, fact_from_bronze(spark, stamped_delivery(spark, folder, keep_new_columns=True)))
+    reloaded = broadcast_if_small(profile.reloaded_files(t).select("_source_file"))
+    build.merge_into_fact(wh, fact_from_bronze(spark, t.join(reloaded, "_source_file", "left_semi")))
+    return wh.table(*FACT)
+
+
+def quarantine_release_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Open the year 2025 after the delivery is built into the fact; the trips this adds."""
+    wh = Warehouse.for_run(spark, "quarantine_release")
+    bronze = bronze_after_delivery(spark, folder)
+    build.write_fact(wh, fact_from_bronze(spark, bronze))
+    wh.write_table(quarantine_trips(bronze), "silver", "rejected_trips")
+    return build.extend_period(spark, wh, bronze, DEFAULT_CONFIG, replace(DEFAULT_CONFIG, period_end=dt.date(2026, 1, 1)))
+
+
+def gated_build_job(spark: SparkSession, folder: str) -> DataFrame:
+    wh = Warehouse.for_run(spark, "gated_build")
+    return run_gated(wh, trip_objects(spark, wh, trips(spark, folder), zones(spark, folder), payments(spark, folder)))
+
+
 def delivery_replay_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the delivery file by file as successive incremental runs, each followed by a capture.
+    """The delivery replayed file by file, in key order and a minute apart; run 0 is the state before it."""
+    files = delivery(spark, folder).select("delivery_file").distinct()
+    minute = F.row_number().over(Window.orderBy("delivery_file")) - 1  # a row per file
+    loads = files.withColumn("loaded_at", ntz(DELIVERY_LOADED_AT) + F.make_dt_interval(mins=minute))
+    return _replay(spark, folder, "delivery_replay", loads).orderBy("run")
+
+
+def delivery_replay_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery replayed as the load log has it: files with one load time form a run."""
+    loads = read_input(spark, folder, "delivery_loads").select("delivery_file", "loaded_at")
+    return _replay(spark, folder, "delivery_replay_summary", loads).where("run > 0").orderBy("run", "delivery_file")
 
-    Run 0 is the initial full build from bronze trips. Each later run loads one
-    delivered file into bronze (files in key order, a minute apart), merges its
-    look-back slice into the fact and captures fare history. One row per run
-    with the state after it.
+
+def _replay(spark: SparkSession, folder: str, job: str, loads: DataFrame) -> DataFrame:
+    """Load the delivery in successive incremental runs, each followed by a history capture.
+
+    ``loads`` has (delivery_file, loaded_at); each distinct load time is one run, in time
+    order. A run appends its files to bronze, merges the look-back slice into the fact and
+    captures fare history. Returns a row per run and file with the state after the run,
+    and one for run 0, the full build from bronze trips.
     """
-    wh = Warehouse.for_run(spark, "delivery_replay")
+    wh = Warehouse.for_run(spark, job)
     raw = delivery(spark, folder)
-    files = [r[0] for r in raw.select("delivery_file").distinct().orderBy("delivery_file").collect()]
+    loads = wh.write_table(loads.distinct(), "bronze", "delivery_loads")
+    times = [r[0] for r in loads.select("loaded_at").distinct().orderBy("loaded_at").collect()]
     bronze = BronzeTable(spark, wh.path("bronze", "trip_records"), base_paths=(input_path(folder, "trip_records"),))
     cols = dict(key="trip_id", check_cols=FINANCIAL_COLUMNS, carry_cols=["pickup_at"])
     fact = loaded_fact(spark, wh, folder)
     history_path = wh.path("silver", "fare_history")
     history = capture_dates(history_path, fact, FIRST_CAPTURE_AT, None, **cols)
-    # Each run's summary is taken right away: later runs replace the files it reads.
-    states = [_replay_state(0, None, fact, history).first()]
-    for run, key in enumerate(files, start=1):
-        loaded_at = DELIVERY_LOADED_AT + dt.timedelta(minutes=run - 1)
-        rows = stamp_delivery(raw.where(F.col("delivery_file") == key), loaded_at)
+    # Each run's state is taken right away: later runs replace the files it reads.
+    states = [(0, None, *_replay_state(fact, history).first())]
+    for run, at in enumerate(times, start=1):
+        files = broadcast_if_small(loads.where(F.col("loaded_at") == ntz(at)).select("delivery_file"))
+        rows = stamp_delivery(raw.join(files, "delivery_file", "left_semi"), at)
         refresh = build.incremental_refresh(spark, wh, bronze.append(rows))
         # Only the pickup dates the run rewrote can hold changes, so only they are captured.
-        history = capture_dates(
-            history_path, refresh.fact, loaded_at + dt.timedelta(hours=1), refresh.touched_dates, **cols
-        )
-        states.append(_replay_state(run, key, refresh.fact, history).first())
-    summary = spark.createDataFrame(states, _replay_state(0, None, fact, history).schema)
-    return wh.write_table(summary, "gold", "replay_summary").orderBy("run")
+        history = capture_dates(history_path, refresh.fact, at, refresh.touched_dates, **cols)
+        states.append((run, at, *_replay_state(refresh.fact, history).first()))
+    counts = ["fact_rows", "fact_days", "history_versions", "open_versions", "closed_versions"]
+    schema = "run int, loaded_at timestamp_ntz, " + ", ".join(f"{c} bigint" for c in counts)
+    summary = spark.createDataFrame(states, schema).join(loads, "loaded_at", "left")
+    return wh.write_table(summary.select("run", "delivery_file", *counts), "gold", "replay_summary")
 
 
-def _replay_state(run: int, key: str | None, fact: DataFrame, history: DataFrame) -> DataFrame:
-    """One row: fact size and history versions after a run (history counts as scalar subqueries)."""
+def _replay_state(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """One row: fact rows and days, then all, open and closed history versions (as scalar subqueries)."""
     h = history.agg(
-        F.count(F.lit(1)).alias("history_rows"),
+        F.count(F.lit(1)).alias("history_versions"),
         F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
         F.count_if(F.col("valid_to").isNotNull()).alias("closed_versions"),
     )
     return fact.agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count_distinct("pickup_date_id").alias("fact_days")
-    ).select(
-        F.lit(run).alias("run"),
-        F.lit(key).cast("string").alias("delivery_file"),
-        "fact_rows",
-        "fact_days",
-        *[h.select(c).scalar().alias(c) for c in ("history_rows", "open_versions", "closed_versions")],
-    )
+    ).select("fact_rows", "fact_days", *[h.select(c).scalar().alias(c) for c in h.columns])
 
 
 # ---------------------------------------------------------------- raw zone and bronze

@@ -66,10 +66,20 @@ def land(df_with_partition: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
+def _listed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every ``*.parquet`` file under ``root`` as a row; contents are read only if selected."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return files.load(root)
+
+
 def parquet_files(spark: SparkSession, root: str) -> list[str]:
     """Paths of every ``*.parquet`` file under ``root``, sorted."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    return sorted(r.path for r in files.load(root).select("path").collect())
+    return sorted(r.path for r in _listed_files(spark, root).select("path").collect())
+
+
+def file_keys(spark: SparkSession, root: str) -> DataFrame:
+    """``file_key`` of every ``*.parquet`` file under ``root``, as ``stamp_lineage`` writes it; empty files too."""
+    return _listed_files(spark, root).select(source_key(spark, root).alias("file_key"))
 
 
 def files_schema(spark: SparkSession, paths: list[str]) -> T.StructType:

@@ -11,6 +11,7 @@ from faretrail.operators import (
     marts_sql,
     profile_sql,
     quality_sql,
+    restatement_sql,
     trips_sql,
 )
 from faretrail.plans import jobs
@@ -68,6 +69,10 @@ CASES = [
     (jobs.history_as_of_job, history_sql.HISTORY_AS_OF_SQL),
     (jobs.check_one_current_version_job, history_sql.ONE_CURRENT_VERSION_SQL),
     (jobs.streaming_rejection_monitor_job, marts_sql.REJECTION_RATE_BY_LOAD_SQL),
+    (jobs.typical_trip_by_route_job, marts_sql.TYPICAL_TRIP_BY_ROUTE_SQL),
+    (jobs.revenue_restatement_job, restatement_sql.REVENUE_RESTATEMENT_SQL),
+    (jobs.lookback_misses_by_day_job, restatement_sql.LOOKBACK_MISSES_BY_DAY_SQL),
+    (jobs.quarantine_release_job, restatement_sql.TRIPS_OF_ADDED_YEAR_SQL),
 ]
 
 
