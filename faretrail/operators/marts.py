@@ -43,6 +43,22 @@ def _final_measures(amounts: dict[str, tuple[str, str]]) -> list[Column]:
     return cols
 
 
+def _measured(df: DataFrame, keys: list[Column | str], amounts: list[str]) -> DataFrame:
+    """Re-aggregable measures per group of fact rows or of ``trip_totals``."""
+    measures = _merge_measures if "_rows" in df.columns else _partial_measures
+    return df.groupBy(*keys).agg(*measures(amounts))
+
+
+def trip_totals(fact: DataFrame) -> DataFrame:
+    """The fact summed up by month, vendor, pickup zone and payment type.
+
+    The marts by month, vendor, zone and payment take it in place of the fact, so one pass
+    over the fact serves all four. ``pickup_date_id`` is the first day of the month.
+    """
+    month = F.trunc("pickup_date_id", "month").alias("pickup_date_id")
+    return _measured(fact, [month, "vendor_id", "pickup_location_id", "payment_type_id"], ["total_amount", "tip_amount"])
+
+
 REVENUE = {"total_amount": ("total_revenue", "avg_ticket")}
 
 
@@ -52,7 +68,7 @@ def money_summary(
     amounts: dict[str, tuple[str, str]] = REVENUE,
 ) -> DataFrame:
     """Per group: ``trip_count`` and, per amount, its exact total and rounded mean."""
-    parts = df.groupBy(*keys).agg(*_partial_measures(list(amounts)))
+    parts = _measured(df, keys, list(amounts))
     key_names = [k if isinstance(k, str) else parts.columns[i] for i, k in enumerate(keys)]
     return parts.select(*key_names, *_final_measures(amounts))
 
@@ -65,7 +81,7 @@ def _summary_through_dimension(
     attributes: list[str],
     amounts: dict[str, tuple[str, str]],
 ) -> DataFrame:
-    by_key = fact.where(F.col(fact_key).isNotNull()).groupBy(fact_key).agg(*_partial_measures(list(amounts)))
+    by_key = _measured(fact.where(F.col(fact_key).isNotNull()), [fact_key], list(amounts))
     small_dim = broadcast_if_small(dim.select(dim_key, *attributes))
     joined = by_key.join(small_dim, by_key[fact_key] == small_dim[dim_key], "inner")
     merged = joined.groupBy(*attributes).agg(*_merge_measures(list(amounts)))

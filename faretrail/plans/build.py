@@ -8,6 +8,7 @@ recomputing the staging shuffle, and lineage stays short.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from faretrail.operators import marts, quality
 from faretrail.operators.cleanse import pickup_out_of_period, quarantine_trips
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_fact
-from faretrail.operators.incremental import cluster_for_write, lookback_cutoff, upsert_partitioned
+from faretrail.operators.incremental import cluster_for_write, lookback_cutoff, stored_once, upsert_partitioned
 from faretrail.operators.trips import staged_trips
 from faretrail.schema import FACT_COLUMNS, FACT_SCHEMA
 from faretrail.sources.bronze import widen_schema
@@ -58,21 +59,29 @@ def write_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
 
 
 def build_marts(wh: Warehouse, fact: DataFrame, rejected: DataFrame) -> dict[str, DataFrame]:
-    """Rebuild the five gold marts in full from the stored fact and quarantine."""
+    """Rebuild the five gold marts in full; the amounts of the stored fact are read once."""
     zones = wh.table("silver", "dim_zone")
     payments = wh.table("silver", "dim_payment_type")
-    built = {
-        "trips_by_month": marts.trips_by_month(fact),
-        "trips_by_vendor": marts.trips_by_vendor(fact),
-        "revenue_by_zone": marts.revenue_by_zone(fact, zones),
-        "revenue_by_payment": marts.revenue_by_payment(fact, payments),
-        "rejection_rate": marts.rejection_rate(rejected, fact),
-    }
-    return wh.write_tables("gold", built)
-
-
-def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) -> list[quality.Check]:
-    """The build's data checks: keys, required fields, relationships, business rules, reconciliation."""
+    with stored_once(marts.trip_totals(fact), f"{wh.root}/_totals-{uuid.uuid4().hex}") as totals:
+        built = {
+            "trips_by_month": marts.trips_by_month(totals),
+            "trips_by_vendor": marts.trips_by_vendor(totals),
+            "revenue_by_zone": marts.revenue_by_zone(totals, zones),
+            "revenue_by_payment": marts.revenue_by_payment(totals, payments),
+            "rejection_rate": marts.rejection_rate(rejected, fact),
+        }
+        return wh.write_tables("gold", built)
+
+
+def build_checks(
+    wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame], rewritten: list | None = None
+) -> list[quality.Check]:
+    """The build's data checks: keys, required fields, relationships, business rules, reconciliation.
+
+    A trip never changes its pickup date, so after an incremental run its id can only
+    repeat on the ``rewritten`` dates, and only those are searched.
+    """
+    keyed = fact if rewritten is None else fact.where(F.col("pickup_date_id").isin(rewritten))
     E, W = quality.ERROR, quality.WARN
     dates = wh.table("silver", "dim_date")
     zones = wh.table("silver", "dim_zone")
@@ -85,7 +94,7 @@ def build_checks(wh: Warehouse, fact: DataFrame, gold: dict[str, DataFrame]) ->
             "trip_id",
             "fact_not_null",
         ),
-        quality.Check("fact_unique_trip_id", E, quality.check_unique(fact, "trip_id")),
+        quality.Check("fact_unique_trip_id", E, quality.check_unique(keyed, "trip_id")),
         quality.relationship_rule(fact, "pickup_date_id", dates, "date_id", "trip_id", "fact_date_relationship"),
         quality.relationship_rule(fact, "pickup_location_id", zones, "zone_id", "trip_id", "fact_pickup_zone_relationship"),
         quality.relationship_rule(fact, "dropoff_location_id", zones, "zone_id", "trip_id", "fact_dropoff_zone_relationship"),

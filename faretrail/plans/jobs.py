@@ -28,8 +28,8 @@ from faretrail.operators.cleanse import (
 )
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_metrics
-from faretrail.operators.history import capture_dates, history_as_of, scd2_snapshot, version_history
-from faretrail.operators.incremental import update_where, write_partitions
+from faretrail.operators.history import HISTORY_PARTITION, capture_dates, history_as_of, version_history
+from faretrail.operators.incremental import touched_partitions, update_where, write_partitions
 from faretrail.operators.restatement import misses_by_day, revenue_restatement
 from faretrail.operators.trips import latest_valid_copies, staged_trips, with_trip_id
 from faretrail.plans import build
@@ -274,10 +274,11 @@ def incremental_build_job(spark: SparkSession, folder: str) -> DataFrame:
     loaded_fact(spark, wh, folder)
     bronze = BronzeTable(spark, wh.path("bronze", "trip_records"), base_paths=(input_path(folder, "trip_records"),))
     loaded = bronze.append(stamped_delivery(spark, folder))
-    fact = build.incremental_refresh(spark, wh, loaded).fact
+    refresh = build.incremental_refresh(spark, wh, loaded)
+    fact = refresh.fact
     rejected = wh.write_table(quarantine_trips(loaded), "silver", "rejected_trips")
     gold = build.build_marts(wh, fact, rejected)
-    build.run_checks(wh, build.build_checks(wh, fact, gold))
+    build.run_checks(wh, build.build_checks(wh, fact, gold, refresh.touched_dates))
     return fact
 
 
@@ -310,19 +311,23 @@ def update_where_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, folder: str, job: str, day: dt.date | None = None) -> tuple[Warehouse, DataFrame]:
-    """Two captures: the fact over bronze trips, then the fact after the delivery (full refresh).
+    """Two captures of the fact: over bronze trips, then with the delivery (full refresh).
 
-    With ``day``, both captures take only trips picked up on that day.
+    A delivery changes the fact only on the pickup dates of its own valid trips, so the
+    second capture reads and rewrites only those dates. With ``day``, both captures take
+    only trips picked up on that day.
     """
     wh = Warehouse.for_run(spark, job)
-    keep = (lambda df: df.where(F.col("pickup_date_id") == date_lit(day))) if day else (lambda df: df)
+    path = wh.path("silver", "fare_history")
     cols = dict(key="trip_id", check_cols=FINANCIAL_COLUMNS, carry_cols=["pickup_at"])
-    first = keep(loaded_fact(spark, wh, folder))
-    # The first capture is stored before the fact it was taken from is replaced.
-    h1 = wh.write_table(scd2_snapshot(None, first, at=FIRST_CAPTURE_AT, **cols), "silver", "fare_history_v1")
-    second = keep(build.write_fact(wh, fact_from_bronze(spark, bronze_after_delivery(spark, folder))))
-    h2 = scd2_snapshot(h1, second, at=SECOND_CAPTURE_AT, **cols)
-    return wh, wh.write_table(h2.select(*HISTORY_COLUMNS), "silver", "fare_history")
+    first = capture_dates(path, _fact(spark, folder), FIRST_CAPTURE_AT, [day] if day else None, **cols)
+    arrived = filter_valid_trips(stamped_delivery(spark, folder)).select(F.to_date(PICKUP).alias("day"))
+    changed = [d for d in touched_partitions(arrived, "day") if day in (None, d)]
+    if changed:
+        after = fact_from_bronze(spark, bronze_after_delivery(spark, folder))
+        capture_dates(path, after, SECOND_CAPTURE_AT, changed, **cols)
+    schema = first.schema.add(HISTORY_PARTITION, "date")
+    return wh, wh.register_table("silver", "fare_history", schema, [HISTORY_PARTITION]).select(*HISTORY_COLUMNS)
 
 
 def scd2_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
