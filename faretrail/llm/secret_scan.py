@@ -36,6 +36,8 @@ CONTEXT = re.compile(
     re.IGNORECASE,
 )
 
+VALUE = re.compile(r"""[^\s"'<>]+""")
+
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 LEET = str.maketrans("013457@$!", "oieastasi")
 DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?[0-9]{1,2}(?:[-/.]?[0-9]{1,2})?)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.](?:19|20)?[0-9]{2}")
@@ -115,28 +117,48 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
+def _value_end(text: str, start: int) -> int:
+    """End of the value at ``start``: without the punctuation of the sentence, unless a quote closes the value."""
+    end = VALUE.match(text, start).end()
+    return end if text[end : end + 1] in ('"', "'") else start + len(text[start:end].rstrip(".,;:!?)"))
+
+
 def _scan(text: str, words) -> list[tuple[str, int, int, bool, float]]:
     base = base_spans(text)
     found = [(k, s, e, True, guess_cost(v, words()) if k == "assign" else None) for k, s, e, v in base]
     low = text.lower()
+    if any(w in low for w in ASSIGN_WORDS):
+        reach = 0
+        for m in ASSIGN.finditer(text):
+            start = m.start(1)
+            if start < reach or (end := _value_end(text, start)) <= m.end():
+                continue
+            # The pattern stops inside this value, at a symbol or a letter outside ASCII.
+            value = text[start:end]
+            if len(m[1]) >= 6 or len(value) >= 6 and any(c.isdigit() for c in value):
+                found.append(("assign", start, end, False, guess_cost(value, words())))
+                reach = end
     if any(w in low for w in CONTEXT_WORDS):
-        for m in CONTEXT.finditer(text):
-            value = m[1].rstrip(".,;:!?)")
-            start, end = m.start(1), m.start(1) + len(value)
+        at = 0
+        while m := CONTEXT.search(text, at):
+            at = start = m.start(1)  # a cheap value may itself announce a credential
+            end = _value_end(text, start)
+            value = text[start:end]
             mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            if len(value) >= 8 and mixed and not any(s < end and start < e for _, s, e, _ in base):
-                cost = guess_cost(value, words())
-                if cost >= MIN_LOG10_GUESSES:
-                    found.append(("assign", start, end, False, cost))
+            if any(s <= start and end <= e for _, s, e, *_ in found):
+                at = max(start, end)
+            elif len(value) >= 8 and mixed and (cost := guess_cost(value, words())) >= MIN_LOG10_GUESSES:
+                found.append(("assign", start, end, False, cost))
+                at = end
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def secret_spans(spark: SparkSession, text: Column | str, vocabulary_path: str) -> Column:
     """Secrets of each text: an array of (kind, start, end, base, log10_guesses), by start, then kind.
 
-    ``base`` is true for pattern matches and false for values in a credential
-    context that mix letters and digits and cost at least 10^``MIN_LOG10_GUESSES``
-    guesses. ``vocabulary_path`` names a byte-pair vocabulary file with word ends,
+    ``base`` is true for pattern matches. It is false for whole values of which a
+    pattern covers only the beginning, and for values in a credential context that mix
+    letters and digits and cost at least 10^``MIN_LOG10_GUESSES`` guesses. ``vocabulary_path`` names a byte-pair vocabulary file with word ends,
     read on the driver; its words are the attacker's dictionary. Offsets are code
     points, the end exclusive. Null and empty texts have no spans.
     """

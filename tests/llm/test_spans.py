@@ -100,6 +100,30 @@ def test_masking_covers_overlapping_spans(spark, word_vocabulary):
     assert {r[0] for r in df.select(masked).collect()} == {'a [SECRET]" b', None}
 
 
+@pytest.fixture(scope="module")
+def masked(spark, word_vocabulary):
+    """Maps each text to the text with its secrets masked."""
+
+    def mask(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "text string")
+        out = secret_scan.mask_secrets("text", secret_scan.secret_spans(spark, "text", word_vocabulary))
+        return dict(df.select("text", out).collect())
+
+    return mask
+
+
+def test_no_part_of_a_value_stays_after_masking(masked):
+    expected = {
+        "password: hunter2x!Qz#19 and more": "[SECRET] and more",
+        "my token=abc123! here": "my [SECRET]! here",
+        "password='abc123!' here": "[SECRET]' here",
+        "DB_PASSWORD=P@ssw0rd!x9": "DB_PASSWORD=[SECRET]",
+        "pwd: passphrase: x7Kq9vT2mZ4w": "pwd: passphrase: [SECRET]",
+        "token: one, two": "token: one, two",
+    }
+    assert masked(expected) == expected
+
+
 def test_reports_cover_every_document(spark, small):
     docs = {r.doc_id: r.text for r in queries.documents(spark, small).collect()}
     for job, kinds, naive in ((queries.personal_data, pii.KINDS, naive_pii), (queries.secrets, secret_scan.KINDS, naive_secrets)):
