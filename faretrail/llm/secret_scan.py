@@ -28,11 +28,11 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Words that announce a credential, in the languages of the corpus.
+# Words that announce a credential, in the languages of the corpus. They may end a longer name, as in DB_PWD.
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "key", "contrase", "mot de passe")
 CONTEXT = re.compile(
-    r"""\b(?:passw(?:or)?[dt]|passphrase|passcode|pwd|secret|token|credentials?|bearer|(?:api|access|private|secret)[\x20_-]?key"""
-    r"""|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\x20(?:is|ist|est|es)\x20)\x20*["']?([^\s"'<>]{8,})""",
+    r"""(?:(?:passw(?:or)?[dt]|passphrase|passcode|pwd|secret|token|credentials?|bearer|(?:api|access|private|secret)[\x20_-]?key"""
+    r"""|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\x20(?:is|ist|est|es)\x20)\x20*|bearer[\x20\t]+)["']?([^\s"'<>]{8,})""",
     re.IGNORECASE,
 )
 

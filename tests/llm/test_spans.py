@@ -124,6 +124,13 @@ def test_no_part_of_a_value_stays_after_masking(masked):
     assert masked(expected) == expected
 
 
+def test_credential_words_inside_names_and_headers(masked):
+    key = "wJa7rXUt/nFEMI+K7MDENG/bPxRfiCYz3kQ9LmVe"
+    names = ("AWS_SECRET_ACCESS_KEY=", "DB_PWD=", "db2pwd: ", "userPwd = ", "Authorization: Bearer ")
+    expected = {name + key: name + "[SECRET]" for name in names} | {"the bearer certificates of 1990": "the bearer certificates of 1990"}
+    assert masked(expected) == expected
+
+
 def test_reports_cover_every_document(spark, small):
     docs = {r.doc_id: r.text for r in queries.documents(spark, small).collect()}
     for job, kinds, naive in ((queries.personal_data, pii.KINDS, naive_pii), (queries.secrets, secret_scan.KINDS, naive_secrets)):
