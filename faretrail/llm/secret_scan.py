@@ -10,6 +10,8 @@ from __future__ import annotations
 import json
 import math
 import re
+import unicodedata
+from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
@@ -43,6 +45,11 @@ LEET = str.maketrans("013457@$!", "oieastasi")
 DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?[0-9]{1,2}(?:[-/.]?[0-9]{1,2})?)?|[0-9]{1,2}[-/.][0-9]{1,2}[-/.](?:19|20)?[0-9]{2}")
 LONGEST_WORD = 24
 MIN_LOG10_GUESSES = 10.0
+# One word, or two with a hyphen or the like between them, in any language.
+WORD = re.compile(r"[^\W\d_]+(?:[-–—/’.,;:…]{1,3}[^\W\d_]+)?")
+AROUND_WORDS = "*_`()[]{}“”„«».,;:!?…–—"
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+WORD_LIST_LOG10 = 7.0  # words and names in an attacker's lists of all languages
 
 
 def _walk_lengths(value: str) -> list[int]:
@@ -57,11 +64,32 @@ def _walk_lengths(value: str) -> list[int]:
     return runs
 
 
-def guess_cost(value: str, ranks: dict[str, int]) -> float:
+def letter_odds(ranks: dict[str, int]) -> dict[str, float]:
+    """For each pair of letters, log10 of how much likelier it is in a word than in random letters; "^" begins a word."""
+    pairs = Counter(a + b for w in ranks for a, b in zip("^" + w, w))
+    first = Counter()
+    for pair, n in pairs.items():
+        first[pair[0]] += n
+    smooth = len(LETTERS) / 2
+    return {a + b: math.log10(len(LETTERS) * (pairs[a + b] + 0.5) / (first[a] + smooth)) for a in "^" + LETTERS for b in LETTERS}
+
+
+def reads_like_word(value: str, odds: dict[str, float]) -> bool:
+    """Whether ``value`` is written like a word and its letters follow each other as in words."""
+    value = value.strip(AROUND_WORDS)
+    if not WORD.fullmatch(value) or any(w not in (w.lower(), w.upper(), w.capitalize()) for w in re.findall(r"\w+", value)):
+        return False
+    plain = [c for c in unicodedata.normalize("NFKD", value.lower()) if c in LETTERS]
+    return sum(odds[a + b] for a, b in zip(["^", *plain], plain)) >= 0
+
+
+def guess_cost(value: str, ranks: dict[str, int], odds: dict[str, float] | None = None) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` needs.
 
     Dynamic programming over end positions. A segment costs its own guesses and a
     factor of ten for the attacker not knowing where it begins. Empty text costs 0.
+    With ``odds`` of letter pairs, a value that reads like a word costs no more than a
+    word of a long list, though ``ranks`` lacks it: dictionaries cover few languages.
     """
     low = value.lower()
     plain = low.translate(LEET)
@@ -90,7 +118,7 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
                 costs.append(best[start] + 1 + math.log10(rank * variants))
         best.append(min(costs))
         brute = min(brute, best[end] - end)
-    return best[-1]
+    return min(best[-1], 1 + WORD_LIST_LOG10) if odds and reads_like_word(value, odds) else best[-1]
 
 
 def ranked_words(vocabulary: str) -> dict[str, int]:
@@ -101,8 +129,9 @@ def ranked_words(vocabulary: str) -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def _words(vocabulary: str) -> dict[str, int]:
-    return ranked_words(vocabulary)
+def _words(vocabulary: str) -> tuple[dict[str, int], dict[str, float]]:
+    ranks = ranked_words(vocabulary)
+    return ranks, letter_odds(ranks)
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -125,7 +154,7 @@ def _value_end(text: str, start: int) -> int:
 
 def _scan(text: str, words) -> list[tuple[str, int, int, bool, float]]:
     base = base_spans(text)
-    found = [(k, s, e, True, guess_cost(v, words()) if k == "assign" else None) for k, s, e, v in base]
+    found = [(k, s, e, True, guess_cost(v, *words()) if k == "assign" else None) for k, s, e, v in base]
     low = text.lower()
     if any(w in low for w in ASSIGN_WORDS):
         reach = 0
@@ -136,18 +165,16 @@ def _scan(text: str, words) -> list[tuple[str, int, int, bool, float]]:
             # The pattern stops inside this value, at a symbol or a letter outside ASCII.
             value = text[start:end]
             if len(m[1]) >= 6 or len(value) >= 6 and any(c.isdigit() for c in value):
-                found.append(("assign", start, end, False, guess_cost(value, words())))
+                found.append(("assign", start, end, False, guess_cost(value, *words())))
                 reach = end
     if any(w in low for w in CONTEXT_WORDS):
         at = 0
         while m := CONTEXT.search(text, at):
             at = start = m.start(1)  # a cheap value may itself announce a credential
             end = _value_end(text, start)
-            value = text[start:end]
-            mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
             if any(s <= start and end <= e for _, s, e, *_ in found):
                 at = max(start, end)
-            elif len(value) >= 8 and mixed and (cost := guess_cost(value, words())) >= MIN_LOG10_GUESSES:
+            elif end - start >= 8 and (cost := guess_cost(text[start:end], *words())) >= MIN_LOG10_GUESSES:
                 found.append(("assign", start, end, False, cost))
                 at = end
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
@@ -157,8 +184,8 @@ def secret_spans(spark: SparkSession, text: Column | str, vocabulary_path: str)
     """Secrets of each text: an array of (kind, start, end, base, log10_guesses), by start, then kind.
 
     ``base`` is true for pattern matches. It is false for whole values of which a
-    pattern covers only the beginning, and for values in a credential context that mix
-    letters and digits and cost at least 10^``MIN_LOG10_GUESSES`` guesses. ``vocabulary_path`` names a byte-pair vocabulary file with word ends,
+    pattern covers only the beginning, and for values in a credential context that cost
+    at least 10^``MIN_LOG10_GUESSES`` guesses. ``vocabulary_path`` names a byte-pair vocabulary file with word ends,
     read on the driver; its words are the attacker's dictionary. Offsets are code
     points, the end exclusive. Null and empty texts have no spans.
     """

@@ -131,6 +131,24 @@ def test_credential_words_inside_names_and_headers(masked):
     assert masked(expected) == expected
 
 
+def test_guess_cost_alone_decides_on_letters_and_digits(masked):
+    secrets = ("QwvTzrKLpXbnMh", "qwvtzrklpxbnmh", "QWVTZRKLPXBNMH", "83920174658213")
+    expected = {f"pwd={s}": "pwd=[SECRET]" for s in secrets}
+    prose = (
+        "The secret is understanding what people want.",
+        "Their secret is well-documented, the passphrase is (unfortunately) not.",
+        "The token is **cryptographically** signed and the access key is confidential/internal.",
+        "Das Passwort ist wahrscheinlich abgelaufen. Der Token ist verschlüsselt, das Secret ist selbstverständlich geheim.",
+        "Passwort: Rechtsschutzversicherung",
+        "La contraseña es obligatoria. Contraseña: desconocida. La contraseña es necesariamente larga.",
+        "Le mot de passe est malheureusement perdu. Mot de passe: obligatoire",
+        "The bearer authentication described above is straightforward.",
+        "pwd=12345678 or pwd=qwertyuiop",
+    )
+    expected |= {p: p for p in prose}
+    assert masked(expected) == expected
+
+
 def test_reports_cover_every_document(spark, small):
     docs = {r.doc_id: r.text for r in queries.documents(spark, small).collect()}
     for job, kinds, naive in ((queries.personal_data, pii.KINDS, naive_pii), (queries.secrets, secret_scan.KINDS, naive_secrets)):
