@@ -4,6 +4,9 @@ Every line and every paragraph is compared with licence templates after removing
 case and punctuation. Two texts can only be as similar as their sizes allow, so
 the bounds on word count prune most pairs before any bigram is built. A text's size
 counts repeated bigrams, their overlap does not.
+
+What no line or paragraph accounts for is searched for notices amid other text: in
+windows of a template's length, placed where one of its rarest bigrams occurs.
 """
 
 from __future__ import annotations
@@ -47,34 +50,34 @@ def _bigrams(words: list[str]) -> list[str]:
     return list(dict.fromkeys(f"{a} {b}" for a, b in zip(words, words[1:])))
 
 
-def signal_words(templates, min_dice: float) -> set[str]:
-    """Words of which every text similar enough to a template holds one.
+def signal_bigrams(template: str, min_dice: float) -> list[str]:
+    """Bigrams of which every text similar enough to ``template`` holds one.
 
     A text with a Dice coefficient of at least ``min_dice`` shares at least
     ``min_dice / (2 - min_dice)`` of the template's bigrams, so any larger set than the
     rest of the bigrams meets it. The bigrams with the longest words are the rarest.
     """
-    out = set()
-    for _, template in templates:
-        pairs = sorted(_bigrams(_words(template)), key=lambda b: (-max(map(len, b.split())), b))
-        spare = int(len(pairs) * (1 - min_dice / (2 - min_dice)) + 1e-9)
-        out |= {max(b.split(), key=len) for b in pairs[: spare + 1]}
-    return out
+    pairs = sorted(_bigrams(_words(template)), key=lambda b: (-max(map(len, b.split())), b))
+    spare = int(len(pairs) * (1 - min_dice / (2 - min_dice)) + 1e-9)
+    return pairs[: spare + 1]
 
 
 def license_notices(text: Column | str, templates=TEMPLATES, min_dice: float = MIN_DICE) -> Column:
-    """Notices in each text: an array of (license, dice, notice), each different notice once, in text order.
+    """Notices in each text: an array of (license, dice, notice), each different notice once.
 
     ``templates`` are (licence, notice) pairs of two or more words. A line or a paragraph
     counts if its best template reaches ``min_dice``; equal scores go to the first template.
-    Null and empty texts have none.
+    After these come notices amid other text, in text order. Null and empty texts have none.
     """
     body = F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
     plain = F.regexp_replace(body, r"[^\p{L}\p{N}\n]+", " ")
-    known = [(name, _bigrams(words)) for name, t in templates if len(words := _words(t)) >= 2]
+    usable = [(name, t) for name, t in templates if len(_words(t)) >= 2]
+    known = F.array(*[_template(i, name, t, min_dice) for i, (name, t) in enumerate(usable)])
+    sizes = [len(_bigrams(_words(t))) for _, t in usable]
     reach = (2 - min_dice) / min_dice + 1e-9  # how many times larger one of two texts this similar can be
-    fewest, most = min(len(b) for _, b in known) / reach, max(len(b) for _, b in known) * reach
-    signals = sorted(signal_words(templates, min_dice))
+    fewest, most = min(sizes) / reach, max(sizes) * reach
+    rare = sorted({b for _, t in usable for b in signal_bigrams(t, min_dice)})
+    signals = sorted({max(b.split(), key=len) for b in rare})
 
     def candidates(units: Column) -> Column:
         split = F.transform(units, lambda u: F.split(F.trim(u), " +"))
@@ -85,24 +88,101 @@ def license_notices(text: Column | str, templates=TEMPLATES, min_dice: float = M
         paragraphs = F.transform(F.split(clean, r"\n *\n"), lambda p: F.regexp_replace(p, "\n", " "))
         return F.array_distinct(F.concat(candidates(F.split(clean, "\n")), candidates(paragraphs)))
 
-    scored = F.transform(let(plain, units), lambda words: let(_pairs(words), lambda p: _best(p, known, reach, words)))
-    return F.filter(scored, lambda s: s["dice"] >= min_dice)
+    def whole(clean: Column) -> Column:
+        scored = F.transform(units(clean), lambda words: let(_pairs(words), lambda p: _best(p, known, reach, words)))
+        return F.filter(scored, lambda s: s["dice"] >= min_dice)
+
+    def both(clean: Column, words: Column) -> Column:
+        return let(whole(clean), lambda found: F.concat(found, let(_rest(words, found), lambda w: _amid(w, known, rare, min_dice))))
+
+    def notices(clean: Column) -> Column:
+        words = F.split(clean, "[ \n]+")
+        return let(words, lambda w: F.when(F.arrays_overlap(w, F.lit(signals)), both(clean, w)))
+
+    none = F.array().cast("array<struct<license:string,dice:double,notice:string>>")
+    return F.coalesce(let(plain, notices), none)
+
+
+def _template(place: int, name: str, template: str, min_dice: float) -> Column:
+    words = _words(template)
+    parts = {
+        "license": name,
+        "first": -place,
+        "pairs": _bigrams(words),
+        "size": len(_bigrams(words)),
+        "in_order": [f"{a} {b}" for a, b in zip(words, words[1:])],
+        "rare": signal_bigrams(template, min_dice),
+    }
+    return F.struct(*[F.lit(v).alias(k) for k, v in parts.items()])
 
 
 def _pairs(words: Column) -> Column:
     return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
-def _best(pairs: Column, known: list[tuple[str, list[str]]], reach: float, words: Column) -> Column:
+def _dice(pairs: Column, n: Column, template: Column) -> Column:
+    return F.lit(2.0) * F.size(F.array_intersect(pairs, template["pairs"])) / (n + template["size"])
+
+
+def _best(pairs: Column, known: Column, reach: float, words: Column) -> Column:
     """The most similar template, looking only at those whose size allows it. ``pairs`` ends in a null."""
     n = F.size(pairs) - 1
-    scores = []
-    for i, (name, template) in enumerate(known):
-        common = F.size(F.array_intersect(pairs, F.lit(template)))
-        dice = F.when(n.between(len(template) / reach, len(template) * reach), 2.0 * common / (n + len(template))).otherwise(0.0)
-        scores.append(F.struct(dice.alias("dice"), F.lit(-i).alias("first"), F.lit(name).alias("license")))
-    best = F.array_max(F.array(*scores))
-    return F.struct(best["license"].alias("license"), best["dice"].alias("dice"), F.array_join(words, " ").alias("notice"))
+    near = F.filter(known, lambda t: n.between(t["size"] / reach, t["size"] * reach))
+    scores = F.transform(near, lambda t: F.struct(_dice(pairs, n, t).alias("dice"), t["first"].alias("first"), t["license"].alias("license")))
+    return let(
+        F.array_max(scores),
+        lambda best: F.struct(best["license"].alias("license"), best["dice"].alias("dice"), F.array_join(words, " ").alias("notice")),
+    )
+
+
+def _rest(words: Column, found: Column) -> Column:
+    """``words`` with a bar in place of each notice in ``found``, paragraphs before their lines."""
+    space = F.lit(" ")
+    text = F.concat(space, F.array_join(words, " "), space)
+    cut = F.aggregate(F.reverse(found), text, lambda t, s: F.replace(t, F.concat(space, s["notice"], space), F.lit(" | ")))
+    return F.split(F.trim(cut), " +")
+
+
+def _amid(words: Column, known: Column, rare: list[str], min_dice: float) -> Column:
+    """Notices anywhere in ``words``. Of overlapping ones the most similar counts, then the longest."""
+
+    def score(pairs: Column, template: Column, start: Column, n: Column) -> Column:
+        start, end = F.greatest(start, F.lit(0)), F.least(start + n, F.size(pairs) - 1)
+        dice = _dice(F.slice(pairs, start + 1, end - start), end - start, template)
+        parts = {"dice": dice, "n": end - start, "first": template["first"], "start": start, "license": template["license"]}
+        return F.struct(*[v.alias(k) for k, v in parts.items()])
+
+    def windows(pairs: Column, at: Column, template: Column) -> Column:
+        """As long as the template, and from its first to its last bigram nearby, which allows for added words."""
+        n = F.size(template["in_order"])
+        start = at - (F.array_position(template["in_order"], F.get(pairs, at)) - 1).cast("int")
+        spare = F.floor(n / 4).cast("int") + 1
+        low = F.greatest(start - spare, F.lit(0))
+        near = F.slice(pairs, low + 1, n + 2 * spare)
+        hits = F.array_compact(F.transform(near, lambda p, i: F.when(F.array_contains(template["pairs"], p), i)))
+        loose = let(hits, lambda h: score(pairs, template, low + F.array_min(h), F.array_max(h) - F.array_min(h) + 1))
+        return F.array(score(pairs, template, start, n), loose)
+
+    def spans(pairs: Column) -> Column:
+        places = F.array_compact(F.transform(pairs, lambda p, i: F.when(p.isin(rare), i)))
+        of_place = lambda at: F.transform(
+            F.filter(known, lambda t: F.array_contains(t["rare"], F.get(pairs, at))), lambda t: windows(pairs, at, t)
+        )
+        return F.array_distinct(F.filter(F.flatten(F.flatten(F.transform(places, of_place))), lambda s: s["dice"] >= min_dice))
+
+    def apart(found: Column) -> Column:
+        def add(kept: Column, s: Column) -> Column:
+            meets = F.exists(kept, lambda k: (k["start"] <= s["start"] + s["n"]) & (s["start"] <= k["start"] + k["n"]))
+            return F.when(meets, kept).otherwise(F.concat(kept, F.array(s)))
+
+        return F.aggregate(F.reverse(F.array_sort(found)), F.slice(found, 1, 0), add)
+
+    def notice(s: Column) -> Column:
+        text = F.array_join(F.slice(words, s["start"] + 1, s["n"] + 1), " ")
+        return F.struct(s["license"].alias("license"), s["dice"].alias("dice"), text.alias("notice"))
+
+    in_order = F.array_sort(let(let(_pairs(words), spans), apart), lambda a, b: a["start"] - b["start"])
+    return F.array_distinct(F.transform(in_order, notice))
 
 
 def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -77,6 +77,20 @@ def test_licence_in_wrapped_paragraph_and_odd_documents(spark, odd_docs):
     assert {tuple(r.licenses) for r in licenses.license_scan(odd_docs).collect()} == {()}
 
 
+def test_licences_amid_other_text(spark):
+    prose = " ".join(f"word{i}" for i in range(3000))
+    texts = {
+        "Copyright 2024 Jane Roe. Released under the MIT License.": ["MIT"],
+        f"{prose} released under the MIT License {prose} Licensed under the free Apache License, Version 2.0. {prose}": ["Apache-2.0", "MIT"],
+        f"{prose} released\nunder the MIT License, {prose}\nLicensed under CC BY 4.0.\n{prose}": ["CC-BY-4.0", "MIT"],
+        f"{prose} The license of the house was released under pressure. {prose}": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r for r in licenses.license_scan(rows).collect()}
+    assert [found[i].licenses for i in range(len(texts))] == list(texts.values())
+    assert [len(found[i].notices) for i in range(len(texts))] == [1, 2, 2, 0]
+
+
 def test_held_out_languages(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     truth = {r.doc_id: r.lang for r in queries.documents(spark, folder).collect()}
