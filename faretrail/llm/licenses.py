@@ -18,6 +18,32 @@ from pyspark.sql import functions as F
 
 from faretrail.llm.columns import let
 
+
+def _gnu_notices() -> list[tuple[str, str]]:
+    out = []
+    for name, kind, versions in (("GPL", "", ("3", "2")), ("LGPL", "Lesser ", ("3", "2.1", "2")), ("AGPL", "Affero ", ("3",))):
+        for v in versions:
+            spdx = f"{name}-{v if '.' in v else v + '.0'}"
+            short = f"This work is licensed under the GNU {kind}General Public License, version {v}"
+            long = f"you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as published by the Free Software Foundation"
+            out += [(spdx, f"{short}."), (spdx, f"This program is free software: {long}, version {v} of the License.")]
+            later = ("or later", "or any later version", "or (at your option) any later version")
+            out += [(f"{spdx}-or-later", f"{short}, {x}.") for x in later]
+            out.append((f"{spdx}-or-later", f"This program is free software: {long}, either version {v} of the License, {later[2]}."))
+    return out
+
+
+def _creative_commons_notices() -> list[tuple[str, str]]:
+    words = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    out = []
+    for v, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")):
+        for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+            full = "-".join(words[x] for x in terms.split("-"))
+            out.append((f"CC-{terms}-{v}", f"Licensed under CC {terms} {v}."))
+            out.append((f"CC-{terms}-{v}", f"This work is licensed under a Creative Commons {full} {v} {scope} License."))
+    return out
+
+
 # Notices by which works name their licence, with SPDX identifiers. Wording of the licences and their authors' instructions.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -27,19 +53,34 @@ TEMPLATES = (
     ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:'),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
 )
 MIN_DICE = 0.8
+# Words that tell the licences of a family apart, by a word that every notice of the family holds.
+TELLING = {
+    "gnu": ("affero", "lesser", "later"),
+    "cc": ("nc", "sa", "nd"),
+    "creative": ("noncommercial", "sharealike", "noderivatives"),
+}
+# Other spellings of those words.
+SPELLINGS = (
+    ("non commercial", "noncommercial"),
+    ("share alike", "sharealike"),
+    ("no derivatives", "noderivatives"),
+    ("noderivs", "noderivatives"),
+    ("no derivs", "noderivatives"),
+    ("gnu library general", "gnu lesser general"),
+)
+# The BSD licences begin alike. A text with the first phrase and without the second has the licence named.
+BSD_CLAUSES = (
+    ("BSD-4-Clause", "all advertising materials mentioning", None),
+    ("BSD-2-Clause", "in binary form must reproduce", "endorse or promote"),
+)
 
 
 def _words(template: str) -> list[str]:
@@ -67,17 +108,20 @@ def license_notices(text: Column | str, templates=TEMPLATES, min_dice: float = M
 
     ``templates`` are (licence, notice) pairs of two or more words. A line or a paragraph
     counts if its best template reaches ``min_dice``; equal scores go to the first template.
+    Only templates that agree with it on version and ``TELLING`` words are compared.
     After these come notices amid other text, in text order. Null and empty texts have none.
     """
     body = F.lower(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
     plain = F.regexp_replace(body, r"[^\p{L}\p{N}\n]+", " ")
+    for spelling, word in SPELLINGS:
+        plain = F.replace(plain, F.lit(spelling), F.lit(word))
     usable = [(name, t) for name, t in templates if len(_words(t)) >= 2]
     known = F.array(*[_template(i, name, t, min_dice) for i, (name, t) in enumerate(usable)])
     sizes = [len(_bigrams(_words(t))) for _, t in usable]
     reach = (2 - min_dice) / min_dice + 1e-9  # how many times larger one of two texts this similar can be
     fewest, most = min(sizes) / reach, max(sizes) * reach
     rare = sorted({b for _, t in usable for b in signal_bigrams(t, min_dice)})
-    signals = sorted({max(b.split(), key=len) for b in rare})
+    signals = sorted({max(b.split(), key=lambda w: (len(w), w)) for b in rare})
 
     def candidates(units: Column) -> Column:
         split = F.transform(units, lambda u: F.split(F.trim(u), " +"))
@@ -97,7 +141,7 @@ def license_notices(text: Column | str, templates=TEMPLATES, min_dice: float = M
 
     def notices(clean: Column) -> Column:
         words = F.split(clean, "[ \n]+")
-        return let(words, lambda w: F.when(F.arrays_overlap(w, F.lit(signals)), both(clean, w)))
+        return let(words, lambda w: F.when(F.arrays_overlap(w, F.lit(signals)), let(both(clean, w), lambda found: _bsd(found, w))))
 
     none = F.array().cast("array<struct<license:string,dice:double,notice:string>>")
     return F.coalesce(let(plain, notices), none)
@@ -105,6 +149,7 @@ def license_notices(text: Column | str, templates=TEMPLATES, min_dice: float = M
 
 def _template(place: int, name: str, template: str, min_dice: float) -> Column:
     words = _words(template)
+    telling = {w for family, ws in TELLING.items() if family in words for w in ws}
     parts = {
         "license": name,
         "first": -place,
@@ -112,8 +157,15 @@ def _template(place: int, name: str, template: str, min_dice: float) -> Column:
         "size": len(_bigrams(words)),
         "in_order": [f"{a} {b}" for a, b in zip(words, words[1:])],
         "rare": signal_bigrams(template, min_dice),
+        "holds": sorted(telling.intersection(words) | {w for w in words if w.isdigit() and w != "0"}),
+        "lacks": sorted(telling.difference(words)),
     }
-    return F.struct(*[F.lit(v).alias(k) for k, v in parts.items()])
+    return F.struct(*[(F.lit(v) if v != [] else F.array().cast("array<string>")).alias(k) for k, v in parts.items()])
+
+
+def _agrees(words: Column, template: Column) -> Column:
+    """Whether ``words`` name the template's version and kind of licence, and no other kind."""
+    return (F.size(F.array_except(template["holds"], words)) == 0) & ~F.arrays_overlap(template["lacks"], words)
 
 
 def _pairs(words: Column) -> Column:
@@ -127,7 +179,7 @@ def _dice(pairs: Column, n: Column, template: Column) -> Column:
 def _best(pairs: Column, known: Column, reach: float, words: Column) -> Column:
     """The most similar template, looking only at those whose size allows it. ``pairs`` ends in a null."""
     n = F.size(pairs) - 1
-    near = F.filter(known, lambda t: n.between(t["size"] / reach, t["size"] * reach))
+    near = F.filter(known, lambda t: n.between(t["size"] / reach, t["size"] * reach) & _agrees(words, t))
     scores = F.transform(near, lambda t: F.struct(_dice(pairs, n, t).alias("dice"), t["first"].alias("first"), t["license"].alias("license")))
     return let(
         F.array_max(scores),
@@ -135,6 +187,20 @@ def _best(pairs: Column, known: Column, reach: float, words: Column) -> Column:
     )
 
 
+def _bsd(found: Column, words: Column) -> Column:
+    """``found`` with BSD licences named by the clauses that the whole text holds."""
+
+    def rename(text: Column) -> Column:
+        name = F.lit("BSD-3-Clause")
+        for other, holds, lacks in reversed(BSD_CLAUSES):
+            name = F.when(text.contains(holds) & (~text.contains(lacks) if lacks else F.lit(True)), other).otherwise(name)
+        return let(name, lambda n: F.transform(found, lambda s: F.struct(
+            F.when(s["license"] == "BSD-3-Clause", n).otherwise(s["license"]).alias("license"), s["dice"].alias("dice"), s["notice"].alias("notice")
+        )))
+
+    return F.when(F.exists(found, lambda s: s["license"] == "BSD-3-Clause"), let(F.array_join(words, " "), rename)).otherwise(found)
+
+
 def _rest(words: Column, found: Column) -> Column:
     """``words`` with a bar in place of each notice in ``found``, paragraphs before their lines."""
     space = F.lit(" ")
@@ -149,6 +215,7 @@ def _amid(words: Column, known: Column, rare: list[str], min_dice: float) -> Col
     def score(pairs: Column, template: Column, start: Column, n: Column) -> Column:
         start, end = F.greatest(start, F.lit(0)), F.least(start + n, F.size(pairs) - 1)
         dice = _dice(F.slice(pairs, start + 1, end - start), end - start, template)
+        dice = F.when(_agrees(F.slice(words, start + 1, end - start + 1), template), dice).otherwise(0.0)
         parts = {"dice": dice, "n": end - start, "first": template["first"], "start": start, "license": template["license"]}
         return F.struct(*[v.alias(k) for k, v in parts.items()])
 

@@ -91,6 +91,26 @@ def test_licences_amid_other_text(spark):
     assert [len(found[i].notices) for i in range(len(texts))] == [1, 2, 2, 0]
 
 
+def test_sibling_licences_are_told_apart(spark):
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the notice.\n2. Redistributions in binary form must reproduce the notice.\n"
+    texts = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Text by Jane Roe. This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+        gnu.format("", 2): ["GPL-2.0-or-later"],
+        gnu.format("", 3): ["GPL-3.0-or-later"],
+        gnu.format("Affero ", 3): ["AGPL-3.0-or-later"],
+        "This work is licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0"],
+        "Made by Jane Roe. This work is licensed under the GNU General Public License, version 3, or (at your option) any later version.": ["GPL-3.0-or-later"],
+        bsd: ["BSD-2-Clause"],
+        bsd + "3. The names of contributors may not be used to endorse or promote products.": ["BSD-3-Clause"],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in licenses.license_scan(rows).collect()}
+    assert {t: found[i] for i, t in enumerate(texts)} == texts
+
+
 def test_held_out_languages(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     truth = {r.doc_id: r.lang for r in queries.documents(spark, folder).collect()}
