@@ -32,6 +32,7 @@ NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 DIGITS = re.compile(r"[0-9]+")
 
 SAME_DIGITS = 7
+AREA_AND_NUMBER = 10
 REPEAT_PRIOR = 6.0
 MIN_BELIEF = 0.9
 SAMPLE_SEED = 7
@@ -78,11 +79,41 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _split_number(text: str, start: int, end: int, known: dict[str, str]) -> Iterator[tuple[int, int]]:
+    """Pieces of a run of numbers, cut where it repeats a mention: other numbers may stand right beside the repeat.
+
+    ``known`` maps the last digits of complete mentions to all their digits.
+    """
+    places = [i for i in range(start, end) if text[i] in "0123456789"]
+    digits = "".join(text[i] for i in places)
+    first = 0  # digits before this one are in earlier pieces
+    for stop in range(SAME_DIGITS, len(digits) + 1):
+        whole = known.get(digits[stop - SAME_DIGITS : stop])
+        if whole is None or stop - first < SAME_DIGITS or (stop < len(digits) and places[stop] == places[stop - 1] + 1):
+            continue
+        same = SAME_DIGITS
+        while same < min(len(whole), stop - first) and whole[-same - 1] == digits[stop - same - 1]:
+            same += 1
+        begin = stop - same
+        while begin > first and places[begin - 1] == places[begin] - 1:
+            begin -= 1
+        if begin > first and (same == len(whole) or same >= AREA_AND_NUMBER):
+            if begin - first >= SAME_DIGITS:
+                yield start, places[begin - 1] + 1
+            start = places[begin] - (text[places[begin] - 1] in "+(")
+        yield start, places[stop - 1] + 1
+        first = stop
+        start = places[stop] if stop < len(places) else end
+    if len(digits) - first >= SAME_DIGITS:
+        yield start, end
+
+
 def _nodes(text: str, base: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
     """(start, end, label) of identifier-like pieces in text order; label -1 where no pattern decided."""
     nodes = sorted({(s, e): LABELS.index(k) for k, s, e in base}.items())
     nodes = [(s, e, label) for (s, e), label in nodes]
-    pieces = [*_mailboxes(text, HOST), *(m.span() for m in NUMBER.finditer(text))]
+    known = {_identity(text[s:e]): _digits(text[s:e]) for k, s, e in base if k != "email"}
+    pieces = [*_mailboxes(text, HOST), *(x for m in NUMBER.finditer(text) for x in _split_number(text, *m.span(), known))]
     covered, i, extra = nodes, 0, []
     for start, end in sorted(pieces):
         while i < len(covered) and covered[i][1] <= start:

@@ -66,6 +66,18 @@ def test_label_of_a_full_number_reaches_its_repeat(spark, field):
     ]
 
 
+def test_repeats_beside_other_numbers_are_found(spark, field):
+    full = "Call +1 212 555 0134 today. "
+    texts = {
+        full + "The office at 212 555 0134. 24 hours a day.": ["212 555 0134"],
+        full + "In room 24 (212) 555 0134 is open.": ["(212) 555 0134"],
+        full + "Numbers: 212 555 0134 212 555 0134 7.": ["212 555 0134", "212 555 0134"],
+        full + "Order 212555013499 is not a phone.": [],
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", pii.pii_spans("text", field).alias("s")).collect()
+    assert {r.text: [r.text[s.start : s.end] for s in r.s if not s.base] for r in rows} == texts
+
+
 def test_message_passing_is_exact_on_a_chain():
     import numpy as np
 
