@@ -11,3 +11,10 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, also where ``body`` uses it inside a function of array elements."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def whole_vector(vector: Column | str, scale: int = 256) -> Column:
+    """Each element as floor(scale * element), a whole number; null if the vector or an element is null or not finite."""
+    vector = F.col(vector) if isinstance(vector, str) else vector
+    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
+    return F.when(finite, F.transform(vector, lambda c: F.floor(c.cast("double") * scale)))

@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.llm import decontaminate, language, licenses, packing, pii, quality, secret_scan, sharding, simhash
+from faretrail.llm import (
+    decontaminate,
+    hard_negatives,
+    language,
+    licenses,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    whitening,
+)
+from faretrail.llm.columns import whole_vector
 
 SEQUENCE_LENGTH = 2048
 SHARDS = 16
@@ -104,3 +117,37 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it is kept."""
     return quality.quality_verdicts(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding: a row per embedding and component.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared number
+    of distinct vectors; null where it exceeds 64 bits.
+    """
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", whole_vector("embedding").alias("x"))
+    model, distinct = whitening.fit_whitening(vectors, "x", components=4)
+    if model is None:
+        kinds = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], kinds)
+    from_mean = F.zip_with("x", F.lit(model.sums.tolist()), lambda c, s: F.try_subtract(F.try_multiply(c, F.lit(model.n)), s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    whitened = vectors.select("vec_id", deviation.alias("deviation"), model.whiten("x").alias("w")).where("w is not null")
+    parts = whitened.select("vec_id", "deviation", F.posexplode("w").alias("at", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("at")].alias("explained"),
+        F.lit(whitening.identity_error(model, distinct)).alias("identity_error"),
+    )
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh embedding is relabelled first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = vectors.select(F.col("vec_id").alias("id"), label.alias("label"), whole_vector("embedding").alias("x"))
+    return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
