@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from faretrail.llm import (
     decontaminate,
     hard_negatives,
+    jaccard_join,
     language,
     licenses,
     packing,
@@ -151,3 +152,8 @@ def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     vectors = vectors.select(F.col("vec_id").alias("id"), label.alias("label"), whole_vector("embedding").alias("x"))
     return hard_negatives.hard_negatives(vectors, F.col("id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct three-word shingles of every document, and the smallest id of those that share nine tenths of them."""
+    return jaccard_join.similar_groups(documents(spark, folder), size=3, percent=90)
