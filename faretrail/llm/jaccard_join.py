@@ -1,8 +1,8 @@
 """Groups of documents whose sets of word shingles are nearly equal, found exactly.
 
 The sets are searched by T-occurrence: a similar set must stand in at least T of the
-inverted lists of a document's shingles. Only the short lists are merged; what they
-leave as candidates is looked up in the long ones by binary search (DivideSkip).
+inverted lists of a document's shingles. Only the short lists are merged, by counting;
+what they leave as candidates is looked up in the long ones by binary search (DivideSkip).
 
 A task must hold whole sets for that, so the sets are first dealt into clusters.
 Each set is cut into parts by shingle hash, one more than the number of shingles in
@@ -12,11 +12,9 @@ and sets that share no part need not meet. Equal sets are one from the start.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections import Counter, defaultdict
 from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +29,7 @@ from faretrail.llm.staging import stored
 BLOCK_SHINGLES = 1_000_000
 PIVOTS = 8
 CACHED_WORDS = 1_000_000
-LONG_LISTS = 0.01  # weight of the longest list's logarithm against more lists to look up
+LONG_LISTS = 16  # times the median length
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -112,10 +110,11 @@ class InvertedLists:
         self.sets = np.repeat(np.arange(len(sets)), self.sizes)[order]
         self.places = np.repeat(np.arange(len(starts)), np.diff(self.starts)) * len(sets) + self.sets
 
-    def similar(self, query: np.ndarray, skip) -> list[int]:
-        """Positions of sets similar to ``query``, most promising first; ``skip(position)`` leaves a set out.
+    def similar(self, query: np.ndarray) -> np.ndarray:
+        """Positions of the sets similar to ``query``.
 
-        ``skip`` is asked again before each lookup, so a caller can drop sets as soon as others make them needless.
+        Lists much longer than most are not merged but looked up for the candidates that
+        the others leave; there must be fewer of them than T, or a set could stand in them alone.
         """
         n, p = len(query), self.percent
         first, last = np.searchsorted(self.sizes, [-(-n * p // 100), n * 100 // p + 1])
@@ -123,26 +122,19 @@ class InvertedLists:
         lists = at[self.shingles[at] == query]
         least = -(-p * (n + -(-n * p // 100)) // (100 + p))  # T: the shared shingles that the smallest similar set needs
         if first == last or len(lists) < least:
-            return
+            return np.zeros(0, np.int64)
         lengths = self.starts[lists + 1] - self.starts[lists]
         lists = lists[np.argsort(lengths, kind="stable")]
-        n_long = min(least - 1, int(least / (LONG_LISTS * math.log2(lengths.max() + 1) + 1)))
+        n_long = min(least - 1, int((lengths > LONG_LISTS * np.median(lengths)).sum()))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-        runs = []
-        for k in short:
-            run = self.sets[self.starts[k] : self.starts[k + 1]]
-            low, high = np.searchsorted(run, [first, last])
-            if low < high:
-                runs.append(run[low:high].tolist())
-        counts = ((sum(1 for _ in same), s) for s, same in groupby(heapq.merge(*runs)))
-        for count, s in sorted((c for c in counts if c[0] >= least - n_long), reverse=True):
-            if skip(s):
-                continue
-            wanted = long * len(self.sizes) + s
-            found = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
-            shared = count + int((self.places[found] == wanted).sum())
-            if 100 * shared >= p * (n + int(self.sizes[s]) - shared):
-                yield s
+        merged = np.concatenate([self.sets[i:j] for i, j in zip(self.starts[short].tolist(), self.starts[short + 1].tolist())])
+        counts = np.bincount(merged, minlength=len(self.sizes))[first:last]
+        found = np.flatnonzero(counts >= least - n_long)
+        shared, found = counts[found], found + first
+        for k in long:
+            wanted = k * len(self.sizes) + found
+            shared = shared + (self.places[np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)] == wanted)
+        return found[100 * shared >= p * (n + self.sizes[found] - shared)]
 
 
 def block_links(nodes: list[int], roots: list[int], sets: list[np.ndarray], visitors: list[tuple[int, np.ndarray]], percent: int, within: bool):
@@ -163,9 +155,10 @@ def block_links(nodes: list[int], roots: list[int], sets: list[np.ndarray], visi
         return i
 
     def search(i: int, query: np.ndarray, node: int):
-        for s in index.similar(query, lambda s: top(s) == top(i)):
-            group[top(s)] = top(i)
-            yield node, nodes[s]
+        for s in index.similar(query).tolist():
+            if top(s) != top(i):
+                group[top(s)] = top(i)
+                yield node, nodes[s]
 
     for i, (node, query) in enumerate(visitors, len(sets)):
         yield from search(i, query, node)
