@@ -228,3 +228,24 @@ def typical_trip_by_route(fact: DataFrame) -> DataFrame:
             F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total_amount)").alias("median_total"),
         )
     )
+
+
+def revenue_cube(fact: DataFrame, dim_zone: DataFrame, dim_payment: DataFrame) -> DataFrame:
+    """Trips, revenue and average ticket by month, pickup borough and payment type, with all subtotals.
+
+    ``all_months``, ``all_boroughs`` and ``all_payments`` mark the columns that a row sums
+    over; a NULL without its mark is an unknown value, so no trip is lost at any level.
+    The fact is summed up by id before it meets the dimensions.
+    """
+    totals = trip_totals(fact)
+    zones = broadcast_if_small(dim_zone.select("zone_id", "borough"))
+    payments = broadcast_if_small(dim_payment.select(F.col("payment_type_id").alias("code"), "payment_type_description"))
+    named = (
+        totals.join(zones, totals.pickup_location_id == zones.zone_id, "left")
+        .join(payments, totals.payment_type_id == payments.code, "left")
+        .withColumn("year_month", F.date_format("pickup_date_id", "yyyy-MM"))
+    )
+    keys = {"year_month": "all_months", "borough": "all_boroughs", "payment_type_description": "all_payments"}
+    marks = [(F.grouping(key) == 1).alias(mark) for key, mark in keys.items()]
+    summed = named.cube(*keys).agg(*marks, *_merge_measures(["total_amount"]))
+    return summed.select(*keys, *keys.values(), *_final_measures(REVENUE))

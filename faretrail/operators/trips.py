@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from faretrail.config import DEFAULT_CONFIG, BuildConfig
 from faretrail.functions.clock import ntz
-from faretrail.functions.keys import surrogate_key
-from faretrail.operators.cleanse import PICKUP, conform_trips, filter_valid_trips
-from faretrail.operators.dedup import dedup_latest, latest_copy_order
-from faretrail.schema import BRONZE_COLUMNS, STAGED_COLUMNS, TRIP_KEY_COLUMNS
+from faretrail.functions.keys import NULL_KEY_PART, surrogate_key
+from faretrail.operators.cleanse import DROPOFF, PICKUP, conform_trips, filter_valid_trips
+from faretrail.operators.dedup import FIRST_TIE_BREAKS, dedup_latest, latest_copy_order
+from faretrail.schema import BRONZE_COLUMNS, STAGED_COLUMNS, STAGED_RENAMES, TRIP_KEY_COLUMNS
 
 
 def with_trip_id(bronze: DataFrame) -> DataFrame:
@@ -55,3 +55,24 @@ def staged_trips(
     conformed = conform_trips(latest)
     extra = [c for c in conformed.columns if c not in STAGED_COLUMNS and c != "trip_id"]
     return conformed.select(*STAGED_COLUMNS, *extra)
+
+
+def staged_trips_statement(relation: str, cfg: BuildConfig = DEFAULT_CONFIG) -> str:
+    """``staged_trips`` as Spark SQL text over ``relation``, a bronze table with the 21 bronze columns.
+
+    A catalog view holds such text, so it stores no rows and shows every later load.
+    """
+    key = ", ".join(f"coalesce(cast({c} as string), '{NULL_KEY_PART}')" for c in TRIP_KEY_COLUMNS)
+    order = [*FIRST_TIE_BREAKS, *[c for c in BRONZE_COLUMNS if c not in FIRST_TIE_BREAKS]]
+    source = {STAGED_RENAMES.get(c, c): f"try_cast({c} as int)" if c in ("RatecodeID", "passenger_count") else c for c in BRONZE_COLUMNS}
+    return f"""
+SELECT {", ".join(f"{source.get(c, c)} AS {c}" for c in STAGED_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY trip_id, {PICKUP} ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in order)}
+  ) AS copy FROM (
+    SELECT *, md5(concat_ws('-', {key})) AS trip_id FROM {relation}
+    WHERE DOLocationID IS NOT NULL AND payment_type IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL
+      AND {PICKUP} >= timestamp_ntz'{cfg.period_start}' AND {PICKUP} < timestamp_ntz'{cfg.period_end}'
+      AND {DROPOFF} > {PICKUP} AND {DROPOFF} <= {PICKUP} + INTERVAL '{cfg.max_duration_hours}' HOUR
+  )
+) WHERE copy = 1"""

@@ -21,7 +21,7 @@ from faretrail.operators.cleanse import pickup_out_of_period, quarantine_trips
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_fact
 from faretrail.operators.incremental import cluster_for_write, lookback_cutoff, stored_once, upsert_partitioned
-from faretrail.operators.trips import staged_trips
+from faretrail.operators.trips import staged_trips, staged_trips_statement
 from faretrail.schema import FACT_COLUMNS, FACT_SCHEMA
 from faretrail.sources.bronze import widen_schema
 from faretrail.sources.warehouse import Warehouse
@@ -139,6 +139,32 @@ def run_checks(wh: Warehouse, checks: list[quality.Check]) -> tuple[DataFrame, b
     return report, failed
 
 
+def publish_staged(wh: Warehouse, bronze: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG, relation: str | None = None) -> DataFrame:
+    """The staged trips as a catalog view: over ``relation`` if bronze is one table, else over their stored rows."""
+    if relation:
+        return wh.publish_statement(staged_trips_statement(relation, cfg), "silver", "staged_trips")
+    return wh.publish_view(staged_trips(bronze, cfg), "silver", "staged_trips")
+
+
+def build_tables(
+    spark: SparkSession,
+    wh: Warehouse,
+    bronze: DataFrame,
+    zone_seed: DataFrame,
+    payment_seed: DataFrame,
+    cfg: BuildConfig = DEFAULT_CONFIG,
+    relation: str | None = None,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Seeds, dimensions, staged view, quarantine, full fact and five marts: (fact, marts by name)."""
+    wh.write_table(zone_seed, "bronze", "zone_lookup")
+    wh.write_table(payment_seed, "bronze", "payment_codes")
+    write_dimensions(wh, zone_seed, payment_seed, cfg)
+    staged = publish_staged(wh, bronze, cfg, relation)
+    rejected = wh.write_table(quarantine_trips(bronze, cfg), "silver", "rejected_trips")
+    fact = write_fact(wh, trip_fact(staged, dim_date(spark, cfg), cfg))
+    return fact, build_marts(wh, fact, rejected)
+
+
 def full_build(
     spark: SparkSession,
     wh: Warehouse,
@@ -146,19 +172,15 @@ def full_build(
     zone_seed: DataFrame,
     payment_seed: DataFrame,
     cfg: BuildConfig = DEFAULT_CONFIG,
+    relation: str | None = None,
 ) -> BuildResult:
-    """Seeds, dimensions, staged view, quarantine, full fact, five marts and the check report.
+    """All tables of ``build_tables`` and the check report.
 
     Every table is replaced in full; on the same input a rerun writes identical
     tables. An error-severity violation marks the result failed; warnings only report.
+    ``relation`` names ``bronze`` in SQL, for a staged view that stores no rows.
     """
-    wh.write_table(zone_seed, "bronze", "zone_lookup")
-    wh.write_table(payment_seed, "bronze", "payment_codes")
-    write_dimensions(wh, zone_seed, payment_seed, cfg)
-    staged = wh.publish_view(staged_trips(bronze, cfg), "silver", "staged_trips")
-    rejected = wh.write_table(quarantine_trips(bronze, cfg), "silver", "rejected_trips")
-    fact = write_fact(wh, trip_fact(staged, dim_date(spark, cfg), cfg))
-    gold = build_marts(wh, fact, rejected)
+    fact, gold = build_tables(spark, wh, bronze, zone_seed, payment_seed, cfg, relation)
     report, failed = run_checks(wh, build_checks(wh, fact, gold))
     return BuildResult(fact, report, failed)
 

@@ -17,8 +17,7 @@ from faretrail.operators import marts, quality
 from faretrail.operators.cleanse import quarantine_trips
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_fact
-from faretrail.operators.trips import staged_trips
-from faretrail.plans.build import write_fact
+from faretrail.plans.build import publish_staged, write_fact
 from faretrail.sources.warehouse import Warehouse
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
@@ -86,8 +85,9 @@ def trip_objects(
     zone_seed: DataFrame,
     payment_seed: DataFrame,
     cfg: BuildConfig = DEFAULT_CONFIG,
+    relation: str | None = None,
 ) -> list[BuildObject]:
-    """The silver and gold objects of the trip build, in dependency order."""
+    """The silver and gold objects of the trip build, in dependency order; ``relation`` names ``bronze`` in SQL."""
 
     def staged_checks(built: dict[str, DataFrame]) -> list[quality.Check]:
         return [quality.not_null_rule(built["staged_trips"], REQUIRED, "trip_id", "required_fields")]
@@ -130,7 +130,7 @@ def trip_objects(
         BuildObject("dim_zone", (), silver("dim_zone", dim_zone(zone_seed)), ("zone_id",)),
         BuildObject("dim_payment_type", (), silver("dim_payment_type", dim_payment_type(payment_seed)), ("payment_type_id",)),
         BuildObject("quarantine_trips", (), silver("rejected_trips", quarantine_trips(bronze, cfg))),
-        BuildObject("staged_trips", (), lambda built: wh.publish_view(staged_trips(bronze, cfg), "silver", "staged_trips"),
+        BuildObject("staged_trips", (), lambda built: publish_staged(wh, bronze, cfg, relation),
                     ("trip_id",), staged_checks),
         BuildObject("trip_fact", ("staged_trips",),
                     lambda built: write_fact(wh, trip_fact(built["staged_trips"], dim_date(spark, cfg), cfg)),

@@ -64,6 +64,11 @@ def trips(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "trip_records")
 
 
+def trips_relation(folder: str) -> str:
+    """The bronze trips by their name in SQL."""
+    return f"parquet.`{input_path(folder, 'trip_records')}`"
+
+
 def delivery(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "trip_redelivery")
 
@@ -126,7 +131,7 @@ def dedup_latest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "staged_trips")
-    return wh.publish_view(staged_trips(trips(spark, folder)), "silver", "staged_trips")
+    return build.publish_staged(wh, trips(spark, folder), relation=trips_relation(folder))
 
 
 def trip_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,15 +222,15 @@ def card_tip_percentage_by_month_job(spark: SparkSession, folder: str) -> DataFr
 
 def full_build_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "full_build")
-    result = build.full_build(spark, wh, trips(spark, folder), zones(spark, folder), payments(spark, folder))
-    return result.fact
+    tables = trips(spark, folder), zones(spark, folder), payments(spark, folder)
+    return build.full_build(spark, wh, *tables, relation=trips_relation(folder)).fact
 
 
 def publish_layers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Objects published by a full build, with their row counts read back by name."""
     wh = Warehouse.for_run(spark, "publish_layers")
     t = trips(spark, folder)
-    build.full_build(spark, wh, t, zones(spark, folder), payments(spark, folder))
+    build.full_build(spark, wh, t, zones(spark, folder), payments(spark, folder), relation=trips_relation(folder))
     wh.register_external(input_path(folder, "trip_records"), "bronze", "trip_records")
     counts = None
     for p in wh.published:
@@ -413,7 +418,8 @@ def quarantine_release_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def gated_build_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse.for_run(spark, "gated_build")
-    return run_gated(wh, trip_objects(spark, wh, trips(spark, folder), zones(spark, folder), payments(spark, folder)))
+    tables = trips(spark, folder), zones(spark, folder), payments(spark, folder)
+    return run_gated(wh, trip_objects(spark, wh, *tables, relation=trips_relation(folder)))
 
 
 def delivery_replay_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -602,7 +608,8 @@ def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     wh, history = _history(spark, folder, "quality_report")
     t = trips(spark, folder)
     result_wh = Warehouse.for_run(spark, "quality_report_build")
-    result = build.full_build(spark, result_wh, t, zones(spark, folder), payments(spark, folder))
+    seeds = zones(spark, folder), payments(spark, folder)
+    fact, gold = build.build_tables(spark, result_wh, t, *seeds, relation=trips_relation(folder))
     keyed = with_trip_id(t)
     staged = result_wh.table("silver", "staged_trips")
     E = quality.ERROR
@@ -623,7 +630,7 @@ def quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
         quality.Check("zone_name_pairs_unique", E, quality.check_unique_combination(zones(spark, folder), ["Borough", "Zone"])),
         quality.Check("check_one_current_version", E, quality.check_one_current_version(history)),
     ]
-    checks = build.build_checks(result_wh, result.fact, {n: result_wh.table("gold", n) for n in build.MART_NAMES}) + extra
+    checks = build.build_checks(result_wh, fact, gold) + extra
     return wh.write_table(quality.quality_report(checks), "silver", "quality_report")
 
 

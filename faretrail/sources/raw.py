@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,6 +17,7 @@ from faretrail.sources.bronze import widen_schema
 
 YEAR_IN_KEY = r"year=(\d{4})"
 MONTH_IN_KEY = r"month=(\d{1,2})"
+FOOTERS_AT_ONCE = 32
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:
@@ -85,17 +88,16 @@ def file_keys(spark: SparkSession, root: str) -> DataFrame:
 def files_schema(spark: SparkSession, paths: list[str]) -> T.StructType:
     """The narrowest schema that holds every column and value of the given Parquet files.
 
-    Spark merges the footers in parallel but refuses columns of different types.
-    The list is then halved until each part agrees, and the parts are widened to
-    one schema, so neighbouring files of one layout are read together.
+    Spark merges the footers of all files in one job but refuses columns of different
+    number widths. Only then is each file's schema read by itself, many at a time.
     """
     try:
         return spark.read.option("mergeSchema", "true").parquet(*paths).schema
     except (PySparkException, Py4JJavaError) as e:
         if len(paths) == 1 or "CANNOT_MERGE" not in str(e):
             raise
-    half = len(paths) // 2
-    return widen_schema(files_schema(spark, paths[:half]), files_schema(spark, paths[half:]))
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return reduce(widen_schema, pool.map(lambda path: spark.read.parquet(path).schema, paths))
 
 
 def scan_raw(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:

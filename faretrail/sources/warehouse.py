@@ -172,6 +172,14 @@ class Warehouse:
         self._record(Published(layer, name, "view", view, list(df.columns)))
         return self.table(layer, name)
 
+    def publish_statement(self, statement: str, layer: str, name: str) -> DataFrame:
+        """Expose a SQL statement as a catalog view; it stores no rows and runs at every read."""
+        self._ensure_database(layer)
+        view = f"{self.database(layer)}.{name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(view)} AS {statement}")
+        self._record(Published(layer, name, "view", view, self.spark.table(view).columns))
+        return self.table(layer, name)
+
     def table(self, layer: str, name: str) -> DataFrame:
         """A published object read back by its catalog name, columns in written order."""
         entry = self._entry(layer, name)

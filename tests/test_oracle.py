@@ -5,6 +5,7 @@ import os
 import pytest
 
 from faretrail.operators import (
+    demand_sql,
     facts_sql,
     history_sql,
     incremental_sql,
@@ -14,7 +15,7 @@ from faretrail.operators import (
     restatement_sql,
     trips_sql,
 )
-from faretrail.plans import jobs
+from faretrail.plans import demand_jobs, jobs
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -73,6 +74,10 @@ CASES = [
     (jobs.revenue_restatement_job, restatement_sql.REVENUE_RESTATEMENT_SQL),
     (jobs.lookback_misses_by_day_job, restatement_sql.LOOKBACK_MISSES_BY_DAY_SQL),
     (jobs.quarantine_release_job, restatement_sql.TRIPS_OF_ADDED_YEAR_SQL),
+    (demand_jobs.trips_under_way_job, demand_sql.TRIPS_UNDER_WAY_SQL),
+    (demand_jobs.hourly_demand_trend_job, demand_sql.HOURLY_DEMAND_TREND_SQL),
+    (demand_jobs.net_revenue_by_month_job, demand_sql.NET_REVENUE_BY_MONTH_SQL),
+    (demand_jobs.revenue_cube_job, demand_sql.REVENUE_CUBE_SQL),
 ]
 
 

@@ -73,3 +73,12 @@ def test_seed_keeps_text_values(spark, scratch):
     rows = {r["LocationID"]: r for r in load_seed(spark, path, ZONE_SEED_SCHEMA).collect()}
     assert rows[1]["Borough"] == "N/A" and rows[1]["Zone"] == "Zoné, North/South"
     assert rows[2]["Zone"] == ""
+
+
+def test_many_files_of_alternating_number_widths(spark, scratch):
+    for i in range(12):
+        kind = "int" if i % 2 else "bigint"
+        spark.range(i, i + 1).selectExpr(f"cast(id as {kind}) as n", f"id as c{i % 3}").write.parquet(f"{scratch}/f{i}")
+    scanned = scan_raw(spark, scratch)
+    assert dict(scanned.dtypes)["n"] == "bigint" and {"c0", "c1", "c2"} < set(scanned.columns)
+    assert sorted(r.n for r in scanned.collect()) == list(range(12))
