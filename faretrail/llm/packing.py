@@ -11,9 +11,9 @@ region's tokens allow.
 
 from __future__ import annotations
 
+import re
 import zlib
 from functools import lru_cache
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +36,17 @@ _OTHER = [b for b in range(256) if b not in _PLAIN]
 BYTE_LETTERS = {b: chr(b) for b in _PLAIN} | {b: chr(256 + i) for i, b in enumerate(_OTHER)}
 
 
-class ChunkEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, by a vocabulary that drops white space.
+# How the vocabulary cuts lower-case Latin-1 text: contractions, runs of letters, single digits, runs of other marks.
+_LETTER, _DIGIT, _SPACE = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+UNIT = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^{_SPACE}{_LETTER}{_DIGIT}]+")
 
-    Such a vocabulary encodes each white-space-separated chunk on its own, so chunks and
-    their words are encoded once and kept, about ``CACHED`` of each.
+
+class UnitEncoder:
+    """Token ids of texts as little-endian 32-bit bytes, by a vocabulary that drops white space and case.
+
+    Such a vocabulary encodes each unit of text on its own, so units and the
+    white-space-separated chunks made of them are encoded once and kept, about
+    ``CACHED`` of each. Chunks beyond Latin-1 are encoded whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -48,43 +54,42 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.by_word = Tokenizer(self.tokenizer.model)
-        self.by_word.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[[i for t, i in self.tokenizer.get_vocab(False).items() if t.endswith("</w>")]] = True
+        self.by_unit = Tokenizer(self.tokenizer.model)
+        self.by_unit.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.ends_unit = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_unit[[i for t, i in self.tokenizer.get_vocab(False).items() if t.endswith("</w>")]] = True
+        self.units: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn_words(self, words: set[str]) -> None:
-        """Encodes lower-case Latin-1 words together; each is one unit for the model, with a last token that ends it."""
-        new = list(words.difference(self.words))
-        letters = [w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_LETTERS) for w in new]
-        ids = np.array(self.by_word.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
-        cuts = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+    def _learn_units(self, new: list[str]) -> None:
+        """Encodes units together; the last token of each ends it."""
+        joined = " ".join(new)
+        if not (joined.isascii() and joined.isprintable()):
+            joined = " ".join([u.encode().decode("latin-1").translate(BYTE_LETTERS) for u in new])
+        ids = np.array(self.by_unit.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * np.flatnonzero(self.ends_unit[ids]) + 4).tolist()
         ids = ids.tobytes()
-        self.words.update((w, ids[i:j]) for w, i, j in zip(new, cuts, cuts[1:]))
-
-    def _learn(self, chunks: set[str]) -> None:
-        plain = {}
-        for chunk in chunks:
-            word = chunk.rstrip(punctuation)
-            if word.isalpha() and max(word) <= "\xff":
-                plain[chunk] = word.lower(), chunk[len(word) :]
-            else:
-                self.chunks[chunk] = self._whole(chunk)
-        self._learn_words({word for word, _ in plain.values()})
-        for chunk, (word, marks) in plain.items():
-            if marks and marks not in self.words:
-                self.words[marks] = self._whole(marks)
-            self.chunks[chunk] = self.words[word] + self.words[marks] if marks else self.words[word]
+        self.units.update(zip(new, [ids[i:j] for i, j in zip([0, *cuts], cuts)]))
+
+    def _learn(self, new: set[str]) -> None:
+        joined = " ".join(new)
+        if not joined.isascii() and max(joined) > "\xff":
+            other = {c for c in new if max(c) > "\xff"}
+            self.chunks.update((c, self._whole(c)) for c in other)
+            new = new - other
+            joined = " ".join(new)
+        parts, units = [UNIT.findall(c) for c in joined.lower().split()], self.units
+        if unknown := {u for p in parts for u in p if u not in units}:
+            self._learn_units(list(unknown))
+        self.chunks.update(zip(new, [units[p[0]] if len(p) == 1 else b"".join([units[u] for u in p]) for p in parts]))
 
     def __call__(self, text: str) -> bytes:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # separators for Python, tokens for the vocabulary
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # separators for Python, marks for the vocabulary
             return self._whole(text)
-        for cache in (self.chunks, self.words):
+        for cache in (self.units, self.chunks):
             if len(cache) > CACHED:
                 cache.clear()
         chunks, known = text.split(), self.chunks
@@ -94,8 +99,8 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(vocabulary: str) -> ChunkEncoder:
-    return ChunkEncoder(vocabulary)
+def _encoder(vocabulary: str) -> UnitEncoder:
+    return UnitEncoder(vocabulary)
 
 
 def token_pieces(docs: DataFrame, vocabulary_path: str, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,12 +195,14 @@ def crossover(into: np.ndarray, giver: np.ndarray, lengths: np.ndarray, size: in
     return _assignment(child, len(lengths))
 
 
-def evolve(lengths: np.ndarray, size: int, seed: int, given: list[np.ndarray], generations: int = GENERATIONS) -> np.ndarray:
+def evolve(
+    lengths: np.ndarray, size: int, seed: int, given: list[np.ndarray], generations: int = GENERATIONS, population: int = POPULATION
+) -> np.ndarray:
     """The best packing that one island finds for pieces of ``lengths``, starting from the packings it is given."""
     rng = np.random.default_rng(seed)
     fewest = -(-int(lengths.sum()) // size)
     people = list(given)
-    while len(people) < POPULATION and not any(p.max() + 1 <= fewest for p in people):
+    while len(people) < population and not any(p.max() + 1 <= fewest for p in people):
         order = np.argsort(-lengths * (rng.uniform(0.8, 1.0, len(lengths)) if people or seed else 1.0), kind="stable")
         bins = Bins(size)
         bins.best_fit(order.tolist(), lengths.tolist())
@@ -207,10 +214,21 @@ def evolve(lengths: np.ndarray, size: int, seed: int, given: list[np.ndarray], g
             break
         a, b = rng.choice(len(people), 2, replace=False)
         people.append(crossover(people[min(a, b)], people[max(a, b)], lengths, size, rng))
-        people = sorted(people, key=rank, reverse=True)[:POPULATION]
+        people = sorted(people, key=rank, reverse=True)[:population]
     return people[0]
 
 
+def _best_fit(lengths: Column | str, size: int) -> Column:
+    """The packing of each region by falling length. Where it needs the fewest bins possible, no island has work."""
+
+    @F.arrow_udf("array<int>")
+    def run(all_lengths: pa.Array) -> pa.Array:
+        packings = (evolve(np.array(n, np.int64), size, 0, [], generations=0, population=1) for n in all_lengths.to_pylist())
+        return pa.array([p.astype(np.int32) for p in packings], pa.list_(pa.int32()))
+
+    return run(lengths)
+
+
 def _epoch(size: int, epoch: int) -> Column:
     @F.arrow_udf("array<int>")
     def run(island: pa.Array, lengths: pa.Array, own: pa.Array, migrant: pa.Array) -> pa.Array:
@@ -238,14 +256,10 @@ def pack(pieces: DataFrame, size: int) -> DataFrame:
         .groupBy("region")
         .agg(F.sort_array(F.collect_list("p")).alias("p"))
     )
-    islands = grouped.select(
-        "region",
-        F.col("p._row").alias("rows"),
-        F.col("p.length").alias("lengths"),
-        F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island"),
-    ).repartition("region", "island")
-    none = F.lit(None).cast("array<int>")
-    state = islands.withColumns({"own": none, "migrant": none})
+    regions_of = grouped.select("region", F.col("p._row").alias("rows"), F.col("p.length").alias("lengths"))
+    packed = stored(regions_of.withColumn("own", _best_fit("lengths", size)), "packing_regions")
+    islands = packed.select("*", F.explode(F.array(*map(F.lit, range(ISLANDS)))).alias("island")).repartition("region", "island")
+    state = islands.withColumn("migrant", F.lit(None).cast("array<int>"))
     for epoch in range(EPOCHS):
         best = stored(state.withColumn("own", _epoch(size, epoch)).drop("migrant"), "packing_islands")
         neighbour = best.select("region", F.pmod(F.col("island") + 1, F.lit(ISLANDS)).alias("island"), F.col("own").alias("migrant"))

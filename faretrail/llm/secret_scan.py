@@ -34,7 +34,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "key", "contrase", "mot de passe")
 CONTEXT = re.compile(
     r"""(?:(?:passw(?:or)?[dt]|passphrase|passcode|pwd|secret|token|credentials?|bearer|(?:api|access|private|secret)[\x20_-]?key"""
-    r"""|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\x20(?:is|ist|est|es)\x20)\x20*|bearer[\x20\t]+)["']?([^\s"'<>]{8,})""",
+    r"""|contraseña|mot\x20de\x20passe)["']?\x20*(?:[:=]|=>|\x20(?:is|ist|est|es)\x20)\x20*|bearer[\x20\t]+)["']?(?=[^\s"'<>]{8})""",
     re.IGNORECASE,
 )
 
@@ -146,10 +146,22 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
-def _value_end(text: str, start: int) -> int:
-    """End of the value at ``start``: without the punctuation of the sentence, unless a quote closes the value."""
-    end = VALUE.match(text, start).end()
-    return end if text[end : end + 1] in ('"', "'") else start + len(text[start:end].rstrip(".,;:!?)"))
+class _Values:
+    """Ends of the values of one text, asked for by rising start. Each unbroken run of characters is measured once."""
+
+    def __init__(self, text: str):
+        self.text, self.run_end, self.end, self.last_digit = text, 0, 0, -1
+
+    def end_of(self, start: int) -> int:
+        """End of the value at ``start``: without the punctuation of the sentence, unless a quote closes the value."""
+        if start >= self.run_end:
+            self.run_end = end = VALUE.match(self.text, start).end()
+            if self.text[end : end + 1] not in ('"', "'"):
+                while end > start and self.text[end - 1] in ".,;:!?)":
+                    end -= 1
+            self.end = end
+            self.last_digit = next((i for i in range(end - 1, start - 1, -1) if self.text[i].isdigit()), -1)
+        return max(start, self.end)
 
 
 def _scan(text: str, words) -> list[tuple[str, int, int, bool, float]]:
@@ -157,26 +169,29 @@ def _scan(text: str, words) -> list[tuple[str, int, int, bool, float]]:
     found = [(k, s, e, True, guess_cost(v, *words()) if k == "assign" else None) for k, s, e, v in base]
     low = text.lower()
     if any(w in low for w in ASSIGN_WORDS):
-        reach = 0
+        reach, values = 0, _Values(text)
         for m in ASSIGN.finditer(text):
             start = m.start(1)
-            if start < reach or (end := _value_end(text, start)) <= m.end():
+            if start < reach or (end := values.end_of(start)) <= m.end():
                 continue
             # The pattern stops inside this value, at a symbol or a letter outside ASCII.
-            value = text[start:end]
-            if len(m[1]) >= 6 or len(value) >= 6 and any(c.isdigit() for c in value):
-                found.append(("assign", start, end, False, guess_cost(value, *words())))
+            if len(m[1]) >= 6 or end - start >= 6 and values.last_digit >= start:
+                found.append(("assign", start, end, False, guess_cost(text[start:end], *words())))
                 reach = end
     if any(w in low for w in CONTEXT_WORDS):
-        at = 0
+        at, values = 0, _Values(text)
+        covering = sorted((s, e) for _, s, e, *_ in found)
+        covered, k = 0, 0  # how far the spans that begin up to here reach
         while m := CONTEXT.search(text, at):
-            at = start = m.start(1)  # a cheap value may itself announce a credential
-            end = _value_end(text, start)
-            if any(s <= start and end <= e for _, s, e, *_ in found):
+            at = start = m.end()  # a cheap value may itself announce a credential
+            end = values.end_of(start)
+            while k < len(covering) and covering[k][0] <= start:
+                covered, k = max(covered, covering[k][1]), k + 1
+            if end <= covered:
                 at = max(start, end)
             elif end - start >= 8 and (cost := guess_cost(text[start:end], *words())) >= MIN_LOG10_GUESSES:
                 found.append(("assign", start, end, False, cost))
-                at = end
+                at = covered = end
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -1,5 +1,6 @@
 """Near-duplicates, shards, packing and the whole pipeline. Texts are made up for the tests."""
 
+import random
 import zlib
 
 import numpy as np
@@ -123,12 +124,26 @@ def test_packing_odd_documents(spark, odd_docs, word_vocabulary):
     assert packing.pack(packing.token_pieces(odd_docs.limit(0), word_vocabulary, 100), 100).count() == 0
 
 
-def test_evolution_beats_best_fit():
-    lengths = np.random.default_rng(1).integers(500, 1200, 1000)
-    bins = packing.Bins(2048)
-    bins.best_fit(np.argsort(-lengths, kind="stable").tolist(), lengths.tolist())
-    best = packing.evolve(lengths, 2048, 1, [], generations=40)
-    assert np.bincount(best, lengths).max() <= 2048 and best.max() + 1 <= len(bins.room)
+def test_crossover_saves_a_sequence():
+    """Pieces that were cut from 30 nearly full sequences: no best fit finds 30 again, but crossover does."""
+    rng = np.random.default_rng(0)
+    cuts = [np.sort(rng.choice(np.arange(150, 1900), 2, replace=False)) for _ in range(30)]
+    lengths = np.concatenate([np.diff([0, *c, 2028]) for c in cuts])
+    before = packing.evolve(lengths, 2048, 1, [], generations=0)
+    after = packing.evolve(lengths, 2048, 1, [], generations=60)
+    assert np.bincount(after, lengths).max() <= 2048
+    assert (before.max() + 1, after.max() + 1) == (31, 30)
+
+
+def test_units_encode_like_the_whole_text(word_vocabulary):
+    """Made-up texts of letters, digits, marks, control characters and other scripts in any order."""
+    with open(word_vocabulary, encoding="utf-8") as f:
+        encode = packing.UnitEncoder(f.read())
+    rng = random.Random(1)
+    letters = [chr(i) for i in range(256)] + list("abc'sdtrevmll' ÀÉß÷×<|>19½²İΣς“日é́ﬁ") * 4 + ["<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randrange(1, 14)))
+        assert encode(text) == encode._whole(text), repr(text)
 
 
 def test_pipeline_stages(spark, data_dir):

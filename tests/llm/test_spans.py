@@ -1,5 +1,6 @@
 """Personal data and secrets. All credentials, numbers and addresses here are made up for the tests."""
 
+import time
 import re
 
 import pytest
@@ -175,3 +176,15 @@ def test_odd_documents(spark, odd_docs, field, word_vocabulary):
     both = odd_docs.select(pii.pii_spans("text", field).alias("p"), secret_scan.secret_spans(spark, "text", word_vocabulary).alias("s"))
     assert both.collect() == [([], [])] * odd_docs.count()
     assert pii.fit_field(odd_docs.limit(0)) is None
+
+
+def test_long_unbroken_text_takes_linear_time(word_vocabulary):
+    """A made-up minified line in which every few characters announce another value."""
+    with open(word_vocabulary, encoding="utf-8") as f:
+        words = secret_scan._words(f.read())
+    took = []
+    for n in (2_000, 20_000):
+        began = time.process_time()
+        secret_scan._scan("token=a," * n, lambda: words)
+        took.append(time.process_time() - began)
+    assert took[1] < 25 * took[0]
