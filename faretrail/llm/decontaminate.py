@@ -22,7 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
-SENTENCE = re.compile(r"(?<=[.!?:])\s+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each character counts as a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+CHARACTER_OR_WORD = re.compile(f"[{UNSPACED}]|[^\\W{UNSPACED}]+")
+SENTENCE = re.compile(r"(?<=[.!?:])\s+|(?<=[。！？：])")
 K1, B = 1.2, 0.75
 BLOCK = 16
 SHINGLE = 5
@@ -33,8 +36,13 @@ INDEX_ITEMS = 20_000
 LEAK_DDL = "array<struct<item_id:bigint,score:double,overlap:double,word:bigint>>"
 
 
-def _shingles(words: list[str]) -> set[tuple[str, ...]]:
-    return set(zip(*(words[i:] for i in range(SHINGLE))))
+def _words(text: str | None) -> list[str]:
+    text = (text or "").lower()
+    return (WORD if text.isascii() or max(text) < UNSPACED[0] else CHARACTER_OR_WORD).findall(text)
+
+
+def _shingles(words: list[str], size: int = SHINGLE) -> set[tuple[str, ...]]:
+    return set(zip(*(words[i:] for i in range(size))))
 
 
 def _terms(words: list[str]) -> list[tuple[str, str]]:
@@ -52,14 +60,14 @@ class Postings:
 
 
 class LeakIndex:
-    """Inverted index of benchmark items, given as (id, text). Items under five words are everyday phrases and left out."""
+    """Inverted index of benchmark items, given as (id, text). One word alone is no passage, so such items are left out."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.items = []
         for item_id, text in items:
-            parts = [p for s in SENTENCE.split((text or "").lower()) if (p := WORD.findall(s))]
+            parts = [p for s in SENTENCE.split(text or "") if (p := _words(s))]
             words = [w for p in parts for w in p]
-            if len(words) >= SHINGLE:
+            if len(words) > 1:
                 # The last sentence is the answer; an item of one sentence ends in its answer.
                 n_answer = len(parts[-1]) if len(parts) > 1 else -(-len(words) // 4)
                 self.items.append((item_id, words, set(words[: len(words) - n_answer]), set(words[-n_answer:])))
@@ -140,8 +148,8 @@ class LeakIndex:
         each occurrence lies whole in one of them. Only passages whose terms could
         together reach the threshold are searched.
         """
-        words = WORD.findall((text or "").lower())
-        if len(words) < SHINGLE or not self.items:
+        words = _words(text)
+        if len(words) < 2 or not self.items:
             return []
         get = self.word_ids.get
         ids = np.fromiter([get(w, 0) for w in words], np.int64, len(words))
@@ -153,11 +161,14 @@ class LeakIndex:
         hopeful = sums[ends] - sums[starts + 1] >= MIN_SCORE
         for start, end in zip(starts[hopeful].tolist(), ends[hopeful].tolist()):
             passage = words[start:end]
-            inside, distinct = _shingles(passage), set(passage)
+            inside, distinct = {SHINGLE: _shingles(passage)}, set(passage)
             for i, score in self.search(set(_terms(passage)), MIN_SCORE):
                 item_id, item, question, answer = self.items[i]
-                own = _shingles(item)
-                overlap = len(own & inside) / len(own)
+                size = min(SHINGLE, len(item))  # a shorter item must occur as it is
+                if size not in inside:
+                    inside[size] = _shingles(passage, size)
+                own = _shingles(item, size)
+                overlap = len(own & inside[size]) / len(own)
                 parts = min(len(part & distinct) / len(part) for part in (question, answer))
                 if overlap >= MIN_OVERLAP and parts >= MIN_PART_OVERLAP and (i not in best or overlap > best[i][2]):
                     best[i] = (item_id, score, overlap, start)

@@ -205,3 +205,13 @@ def test_digests_keep_conversations_apart(spark, style):
             assert got[c].turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for *_, r, t in own).encode()).hexdigest()
             assert got[c].loss_chars == sum(len(t) for *_, r, t in own if r == "assistant")
     assert len(got) == 40
+
+
+def test_short_and_unspaced_items_are_found():
+    """Made-up questions: four words, a script without spaces, and one word, which names no passage."""
+    items = [(1, "Capital of Peru? Lima."), (2, "秘鲁的首都是哪里？利马。"), (3, "Yes"), (4, None)]
+    index = decontaminate.LeakIndex(items)
+    found = lambda text: [i for i, *_ in index.leaks(text)]
+    assert found("We asked: capital of Peru? Lima! Well done.") == [1]
+    assert found("问题：秘鲁的首都是哪里？利马。好。") == [2]
+    assert found("The capital of Chile, Peru or Lima") == found("yes") == found("") == found(None) == []
