@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from faretrail.llm.staging import stored
 
 SEPARATOR = 0
-CACHED = 600_000
+CACHED = 200_000
 REGION_PIECES = 8192
 ISLANDS = 3
 EPOCHS = 2
