@@ -60,3 +60,8 @@ FROM (
   LEFT JOIN payment_codes p ON f.payment_type_id = p.payment_type_id
 ) GROUP BY CUBE (year_month, borough, payment_type_description)
 """
+
+ZONE_DEMAND_SQL = f"""
+SELECT pickup_location_id, CAST(date_trunc('hour', pickup_at) AS TIMESTAMP) AS hour_start, count(*) AS trip_count
+FROM {FACT} WHERE pickup_location_id IS NOT NULL GROUP BY 1, 2
+"""

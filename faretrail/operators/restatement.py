@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.functions.clock import ntz
 from faretrail.functions.money import as_cents, finish_sum
 
 
@@ -51,3 +55,42 @@ def misses_by_day(misses: DataFrame) -> DataFrame:
         )
         .orderBy("pickup_date")
     )
+
+
+def revenue_as_known(history: DataFrame, instants: Sequence[dt.datetime]) -> DataFrame:
+    """Per instant and pickup month, the trips and revenue that the type-2 ``history`` held at that instant.
+
+    A version counts from the first instant at or after its ``valid_from`` up to the last one
+    before its ``valid_to``. Both ends are summed per month before the running totals, so the
+    history is read once, whatever the number of instants. Months not yet known are left out.
+    """
+    at = F.array(*[ntz(i) for i in sorted(instants)])
+
+    def first_from(col: str) -> Column:
+        return F.array_min(F.filter(at, lambda i: i >= F.col(col)))
+
+    ends = F.array(
+        F.struct(first_from("valid_from").alias("known_at"), F.lit(1).alias("sign")),
+        F.struct(first_from("valid_to").alias("known_at"), F.lit(-1).alias("sign")),
+    )
+    changes = (
+        history.select(F.date_format("pickup_at", "yyyy-MM").alias("year_month"), as_cents("total_amount").alias("_total"), F.inline(ends))
+        .where(F.col("known_at").isNotNull())
+        .groupBy("year_month", "known_at")
+        .agg(
+            F.sum("sign").alias("trips"),
+            F.sum(F.when(F.col("_total").isNotNull(), F.col("sign"))).alias("priced"),
+            F.sum(F.col("_total") * F.col("sign")).alias("revenue"),
+        )
+    )
+    every = changes.select("year_month").distinct().select("year_month", F.explode(at).alias("known_at"))
+    so_far = Window.partitionBy("year_month").orderBy("known_at")
+    running = every.join(changes, ["year_month", "known_at"], "left").select(
+        "known_at", "year_month",
+        F.sum("trips").over(so_far).alias("trip_count"),
+        F.sum("priced").over(so_far).alias("_priced"),
+        F.sum("revenue").over(so_far).alias("_revenue"),
+    )
+    return running.where(F.col("trip_count") > 0).select(
+        "known_at", "year_month", "trip_count", finish_sum(F.when(F.col("_priced") > 0, F.col("_revenue"))).alias("total_revenue")
+    )

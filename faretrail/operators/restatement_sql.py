@@ -1,4 +1,4 @@
-"""DuckDB statements of the restated revenue, the missed dates and the trips that a longer period adds."""
+"""DuckDB statements of the restated revenue, missed dates, the trips that a longer period adds and a withdrawn delivery."""
 
 from faretrail.operators.facts_sql import trip_fact_sql
 from faretrail.operators.incremental_sql import INCREMENTAL_FACT_SQL, LOADED_FACT, NEW_BRONZE, REFRESHED_FACT
@@ -33,3 +33,12 @@ FROM wrong GROUP BY 1 ORDER BY 1
 TRIPS_OF_ADDED_YEAR_SQL = (
     trip_fact_sql(NEW_BRONZE).replace("2025-01-01", "2026-01-01").replace("2024-01-01", "2025-01-01")
 )
+
+WITHDRAWN_TRIPS_SQL = f"""
+WITH f AS (SELECT * FROM {REFRESHED_FACT}),
+     g AS ({trip_fact_sql(f"(SELECT * FROM {NEW_BRONZE} WHERE _source_file IS NULL OR NOT contains(_source_file, '/backfill/'))")}),
+     changed AS (SELECT * FROM f EXCEPT SELECT * FROM g)
+SELECT c.trip_id, c.pickup_at, CASE WHEN g.trip_id IS NULL THEN 'removed' ELSE 'restored' END AS change,
+  c.total_amount AS total_before, g.total_amount AS total_after
+FROM changed c LEFT JOIN g ON c.trip_id = g.trip_id
+"""

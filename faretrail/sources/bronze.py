@@ -1,7 +1,7 @@
 """The bronze trip table: append-only Parquet with an evolving, widening schema.
 
 Each append writes one new ``load-<id>`` folder and never rewrites earlier
-ones; replaying an append with the same id replaces only its own folder, so a
+ones (only a withdrawal of faulty rows does); replaying an append with the same id replaces only its own folder, so a
 retried load cannot double its rows. The
 table's schema is kept in a small ``_schema`` file inside the table folder
 (names starting with ``_`` are invisible to Parquet scans). Reads apply that
@@ -15,11 +15,12 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faretrail.functions.clock import ntz
+from faretrail.operators.incremental import stored_once
 from faretrail.schema import BRONZE_SCHEMA
 from faretrail.sources.tables import is_file
 
@@ -151,6 +152,20 @@ class BronzeTable:
         out.write.mode("overwrite").parquet(f"{self.path}/load-{load}")
         return self.read()
 
+    def remove_rows(self, faulty: Column) -> None:
+        """Remove the rows for which ``faulty`` holds; only loads that have such rows are written anew.
+
+        Rows of the read-only base parts stay. Each load's other rows are stored beside it
+        before it is replaced.
+        """
+        load = F.regexp_extract(F.input_file_name(), "/(load-[^/]+)/[^/]+$", 1).alias("load")
+        own = self.spark.read.schema(self.schema()).option("recursiveFileLookup", "true").parquet(self.path)
+        for (name,) in own.where(faulty).select(load).distinct().collect():
+            folder = f"{self.path}/{name}"
+            rest = self.spark.read.parquet(folder).where(~F.coalesce(faulty, F.lit(False)))
+            with stored_once(rest, f"{self.path}/_rest-{uuid.uuid4().hex}") as kept:
+                kept.write.mode("overwrite").parquet(folder)
+
     def read(self) -> DataFrame:
         """All rows of the table under its current (widest) schema, base parts first."""
         if not self.exists():

@@ -15,7 +15,7 @@ from faretrail.operators import (
     restatement_sql,
     trips_sql,
 )
-from faretrail.plans import demand_jobs, jobs
+from faretrail.plans import delivery_jobs, demand_jobs, jobs
 from tests.helpers import assert_same, duck
 
 CASES = [
@@ -78,6 +78,8 @@ CASES = [
     (demand_jobs.hourly_demand_trend_job, demand_sql.HOURLY_DEMAND_TREND_SQL),
     (demand_jobs.net_revenue_by_month_job, demand_sql.NET_REVENUE_BY_MONTH_SQL),
     (demand_jobs.revenue_cube_job, demand_sql.REVENUE_CUBE_SQL),
+    (delivery_jobs.zone_demand_stream_job, demand_sql.ZONE_DEMAND_SQL),
+    (delivery_jobs.delivery_withdrawal_job, restatement_sql.WITHDRAWN_TRIPS_SQL),
 ]
 
 
