@@ -45,8 +45,9 @@ def _creative_commons_notices() -> list[tuple[str, str]]:
 
 
 # Notices by which works name their licence, with SPDX identifiers. Wording of the licences and their authors' instructions.
-TEMPLATES = (
+NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -57,9 +58,18 @@ TEMPLATES = (
     ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("EUPL-1.1", "Licensed under the EUPL, Version 1.1."),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2."),
+    ("EPL-1.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
     *_gnu_notices(),
     *_creative_commons_notices(),
 )
+# Source files name their licence by its identifier alone.
+TEMPLATES = (*NOTICES, *[(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES)])
 MIN_DICE = 0.8
 # Words that tell the licences of a family apart, by a word that every notice of the family holds.
 TELLING = {

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faretrail.functions.joins import broadcast_if_small
 from faretrail.llm.staging import stored
 
 BITS = 8
@@ -44,24 +45,42 @@ def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _ordinal(column: str, kind: str) -> Column:
-    """A number in the column's own order: strings by their first six bytes, null first."""
-    if kind == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(column, "utf-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(column).cast("double"), F.lit(-1.0))
+def _with_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """``rows`` with ``rank``: how many rows have a smaller value of ``column``, null first, plus half of those with the same.
+
+    Values are counted before they are ranked, and ranked part by part, so neither a
+    frequent value nor many different ones gather in one task.
+    """
+    counts = rows.groupBy(F.col(column).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = stored(counts.repartitionByRange("_value").withColumn("_part", F.spark_partition_id()), "value_counts")
+    parts = counts.groupBy(F.col("_part").alias("_of")).agg(F.sum("_n").alias("_rows"))  # one row per task
+    before = parts.select("_of", (F.sum("_rows").over(Window.orderBy("_of")) - F.col("_rows")).alias("_before"))
+    so_far = F.sum("_n").over(Window.partitionBy("_part").orderBy("_value"))
+    ranked = counts.join(F.broadcast(before), F.col("_part") == F.col("_of")).select(
+        "_value", (F.col("_before") + so_far - F.col("_n") / 2).alias(rank)
+    )
+    return rows.join(broadcast_if_small(ranked), F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
     """``rows`` with ``curve`` (Hilbert index), ``shard`` and ``slot`` (position in the shard, from 0).
 
     Each dimension (a string or numeric column) is cut into up to 2^``BITS`` steps of
-    about equal row count. Shards are runs of the curve whose row counts differ by at
-    most one. Ties are ordered by all columns; equal rows keep separate slots. Rows
+    about equal row count, strings by their rank as a whole. Shards are runs of the curve
+    whose row counts differ by at most one. Ties are ordered by all columns; equal rows keep
+    separate slots. Columns of ``rows`` with one of the three new names are replaced. Rows
     should be narrow: every column travels through the sort.
     """
-    kinds = dict(rows.dtypes)
-    numbered = stored(rows.withColumns({f"_axis{i}": _ordinal(c, kinds[c]) for i, c in enumerate(dimensions)}), "shard_rows")
+    names = {c: f"_in{i}" for i, c in enumerate(rows.columns)}
+    result = [F.col(inner).alias(c) for c, inner in names.items() if c.lower() not in ("curve", "shard", "slot")]
+    rows = rows.toDF(*names.values())
+    kinds, numbered = dict(rows.dtypes), rows
+    for i, column in enumerate(names[d] for d in dimensions):
+        if kinds[column] == "string":
+            numbered = _with_rank(numbered, column, f"_axis{i}")
+        else:
+            numbered = numbered.withColumn(f"_axis{i}", F.coalesce(F.col(column).cast("double"), F.lit(-1.0)))
+    numbered = stored(numbered, "shard_rows")
     steps = [i / 2**BITS for i in range(1, 2**BITS)]
     cuts = numbered.agg(*[F.percentile_approx(f"_axis{i}", steps, 10_000) for i in range(len(dimensions))]).first()
     edges = [np.array(c or [0.0]) for c in cuts]
@@ -93,5 +112,5 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int) -> DataF
         .withColumn("_rank", F.col("_before") + at)
         .withColumn("shard", F.expr(f"cast((_rank * {shards}) div {max(total, 1)} as int)"))
         .withColumn("slot", F.expr(f"_rank - (shard * {total}L + {shards - 1}) div {shards}"))
-        .select(*rows.columns, "curve", "shard", "slot")
+        .select(*result, "curve", "shard", "slot")
     )

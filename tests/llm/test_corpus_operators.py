@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -75,6 +76,30 @@ def test_hilbert_curve_visits_neighbours():
     assert (np.abs(np.diff(grid[np.argsort(index)], axis=0)).sum(1) == 1).all()
 
 
+def _sources_per_shard(spark, prefix):
+    rng = random.Random(5)
+    rows = [(i, f"{prefix}{rng.randrange(4)}", rng.randrange(9000)) for i in range(4000)]
+    table = spark.createDataFrame(rows, "id int, source string, chars int")
+    shards = sharding.hilbert_shards(table, ["source", "chars"], 16)
+    return sorted(r.n for r in shards.groupBy("source").agg(F.count_distinct("shard").alias("n")).collect())
+
+
+def test_long_common_prefixes_do_not_mix_sources(spark):
+    assert _sources_per_shard(spark, "common_crawl_") == _sources_per_shard(spark, "s")
+    # Each of four sources fills 4 of the curve's 16 blocks, and a block meets at most two shards.
+    assert _sources_per_shard(spark, "common_crawl_")[-1] <= 8
+
+
+def test_shards_of_rows_with_clashing_and_null_columns(spark):
+    rows = [(i % 7, None if i % 3 == 0 else f"v{i % 5}", i, "x", None) for i in range(100)]
+    table = spark.createDataFrame(rows, "curve int, name string, Slot int, _row string, _axis0 int")
+    got = sharding.hilbert_shards(table, ["name", "curve"], 3)
+    assert got.columns == ["name", "_row", "_axis0", "curve", "shard", "slot"]
+    places = [(r.shard, r["slot"]) for r in got.collect()]
+    assert sorted(places) == [(0, i) for i in range(34)] + [(1, i) for i in range(33)] + [(2, i) for i in range(33)]
+    assert sharding.hilbert_shards(table.limit(0), ["name", "curve"], 3).count() == 0
+
+
 def test_shards_are_even_and_gapless(spark, small, odd_docs):
     rows = queries.shards(spark, small).collect()
     sizes = np.bincount([r["shard"] for r in rows], minlength=16)

@@ -215,3 +215,19 @@ def test_short_and_unspaced_items_are_found():
     assert found("We asked: capital of Peru? Lima! Well done.") == [1]
     assert found("问题：秘鲁的首都是哪里？利马。好。") == [2]
     assert found("The capital of Chile, Peru or Lima") == found("yes") == found("") == found(None) == []
+
+
+def test_common_short_notices_are_named(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT\nint main() { return 0; }": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "# SPDX-License-Identifier: LGPL-2.1": ["LGPL-2.1"],
+        "Licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Licensed under the EUPL, Version 1.2": ["EUPL-1.2"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "The identifier of the license was lost in the public domain.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.licenses for r in licenses.license_scan(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
