@@ -6,21 +6,31 @@ posting holds the BM25 weight of a term as a share of its item's whole weight, s
 passage that contains an item scores near 1 whatever the item's length. The search skips
 items whose upper bounds stay below the threshold, for whole lists and for blocks
 of postings. Retrieved items count only if their text overlaps with the passage.
+
+An index holds a bounded amount of benchmark text. Indexes are built in tasks and kept in
+the shared folder, and each search loads one of them, so a larger benchmark takes
+more searches but no more memory.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faretrail.llm.staging import stored
+
 WORD = re.compile(r"\w+")
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces: each character counts as a word.
 UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
@@ -32,7 +42,7 @@ SHINGLE = 5
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.8
 MIN_PART_OVERLAP = 0.5
-INDEX_ITEMS = 20_000
+INDEX_BYTES = 2_000_000
 LEAK_DDL = "array<struct<item_id:bigint,score:double,overlap:double,word:bigint>>"
 
 
@@ -49,7 +59,7 @@ def _terms(words: list[str]) -> list[tuple[str, str]]:
     return list(zip(words, words[1:]))
 
 
-@dataclass
+@dataclass(slots=True)
 class Postings:
     """Items with a term, ascending, with their weights, the largest weight of each block and of all."""
 
@@ -59,6 +69,24 @@ class Postings:
     most: float
 
 
+@dataclass(slots=True)
+class LengthGroup:
+    """Items ``first`` to ``end`` (exclusive), the longest at most four times as long as the shortest.
+
+    ``reach`` is the longest item's length and a quarter for words put in between.
+    ``bounds`` has the largest weight of each hashed word pair: pairs that meet in a slot only loosen it.
+    """
+
+    first: int
+    end: int
+    reach: int
+    bounds: np.ndarray
+
+
+def _slot(a, b, slots: int):
+    return (a * 1_000_003 + b) & (slots - 1)
+
+
 class LeakIndex:
     """Inverted index of benchmark items, given as (id, text). One word alone is no passage, so such items are left out."""
 
@@ -71,7 +99,7 @@ class LeakIndex:
                 # The last sentence is the answer; an item of one sentence ends in its answer.
                 n_answer = len(parts[-1]) if len(parts) > 1 else -(-len(words) // 4)
                 self.items.append((item_id, words, set(words[: len(words) - n_answer]), set(words[-n_answer:])))
-        self.longest = max((len(words) for _, words, *_ in self.items), default=0)
+        self.items.sort(key=lambda item: len(item[1]))
         mean = sum(len(words) - 1 for _, words, *_ in self.items) / max(1, len(self.items))
         found = Counter(t for _, words, *_ in self.items for t in set(_terms(words)))
         lists: dict[tuple[str, str], tuple[list[int], list[float]]] = {}
@@ -89,27 +117,35 @@ class LeakIndex:
         self.postings = {
             t: Postings(ids, x, [max(x[i : i + BLOCK]) for i in range(0, len(x), BLOCK)], max(x)) for t, (ids, x) in lists.items()
         }
-        # Upper bounds by hashed word pair: terms that meet in a slot only loosen the bound.
         self.word_ids = {w: i for i, w in enumerate({w for _, words, *_ in self.items for w in words}, 1)}
-        self.bounds = np.zeros(1 << max(16, (8 * len(lists)).bit_length()))
-        for (a, b), p in self.postings.items():
-            slot = self._slot(self.word_ids[a], self.word_ids[b])
-            self.bounds[slot] = max(self.bounds[slot], p.most)
+        by_length = groupby(range(len(self.items)), lambda i: (len(self.items[i][1]).bit_length() - 1) // 2)
+        self.groups = [self._group(list(members)) for _, members in by_length]
 
-    def _slot(self, a, b):
-        return (a * 1_000_003 + b) & (len(self.bounds) - 1)
+    def _group(self, members: list[int]) -> LengthGroup:
+        weights: dict[tuple[str, str], float] = {}
+        for i in members:
+            for t in set(_terms(self.items[i][1])):
+                p = self.postings[t]
+                weights[t] = max(weights.get(t, 0.0), p.weights[bisect_left(p.items, i)])
+        bounds = np.zeros(1 << max(16, (8 * len(weights)).bit_length()))
+        for (a, b), weight in weights.items():
+            slot = _slot(self.word_ids[a], self.word_ids[b], len(bounds))
+            bounds[slot] = max(bounds[slot], weight)
+        longest = len(self.items[members[-1]][1])
+        return LengthGroup(members[0], members[-1] + 1, longest + longest // 4, bounds)
 
-    def search(self, terms: set[tuple[str, str]], least: float) -> list[tuple[int, float]]:
-        """All items whose share of matched weight reaches ``least``, by block-max WAND."""
+    def search(self, terms: set[tuple[str, str]], least: float, first: int = 0, end: int | None = None) -> list[tuple[int, float]]:
+        """All items from ``first`` to before ``end`` whose share of matched weight reaches ``least``, by block-max WAND."""
+        end = len(self.items) if end is None else end
         lists = [self.postings[t] for t in sorted(terms.intersection(self.postings))]
         at = [0] * len(lists)
-        live = [(p.items[0], k) for k, p in enumerate(lists)]
         found = []
 
         def advance(k: int, item: int) -> tuple[int, int] | None:
             at[k] = bisect_left(lists[k].items, item, at[k])
-            return (lists[k].items[at[k]], k) if at[k] < len(lists[k].items) else None
+            return (lists[k].items[at[k]], k) if at[k] < len(lists[k].items) and lists[k].items[at[k]] < end else None
 
+        live = [x for k in range(len(lists)) if (x := advance(k, first))]
         while live:
             live.sort()
             bound, pivot = 0.0, None
@@ -123,7 +159,7 @@ class LeakIndex:
             item = live[pivot][0]
             while pivot + 1 < len(live) and live[pivot + 1][0] == item:
                 pivot += 1
-            block_bound, after = 0.0, live[pivot + 1][0] if pivot + 1 < len(live) else len(self.items)
+            block_bound, after = 0.0, live[pivot + 1][0] if pivot + 1 < len(live) else end
             for _, k in live[: pivot + 1]:
                 p = lists[k]
                 place = bisect_left(p.items, item, at[k])
@@ -144,63 +180,95 @@ class LeakIndex:
     def leaks(self, text: str | None) -> list[tuple[int, float, float, int]]:
         """(item id, score, overlap, first word of the passage) of every item that ``text`` contains.
 
-        Passages are twice as long as the longest item and start at every such length, so
-        each occurrence lies whole in one of them. Only passages whose terms could
-        together reach the threshold are searched.
+        Items of similar length are sought together. Their passages are twice their reach and
+        start at every such length, so each occurrence lies whole in one of them. Only
+        passages whose terms could together reach the threshold are searched.
         """
         words = _words(text)
         if len(words) < 2 or not self.items:
             return []
         get = self.word_ids.get
         ids = np.fromiter([get(w, 0) for w in words], np.int64, len(words))
-        bound = np.where((ids[:-1] > 0) & (ids[1:] > 0), self.bounds[self._slot(ids[:-1], ids[1:])], 0.0)
-        sums = np.concatenate([[0.0, 0.0], np.cumsum(bound)])
-        starts = np.arange(0, max(1, len(words) - self.longest + 1), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(words))
+        known = (ids[:-1] > 0) & (ids[1:] > 0)
         best: dict[int, tuple[int, float, float, int]] = {}
-        hopeful = sums[ends] - sums[starts + 1] >= MIN_SCORE
-        for start, end in zip(starts[hopeful].tolist(), ends[hopeful].tolist()):
-            passage = words[start:end]
-            inside, distinct = {SHINGLE: _shingles(passage)}, set(passage)
-            for i, score in self.search(set(_terms(passage)), MIN_SCORE):
-                item_id, item, question, answer = self.items[i]
-                size = min(SHINGLE, len(item))  # a shorter item must occur as it is
-                if size not in inside:
-                    inside[size] = _shingles(passage, size)
-                own = _shingles(item, size)
-                overlap = len(own & inside[size]) / len(own)
-                parts = min(len(part & distinct) / len(part) for part in (question, answer))
-                if overlap >= MIN_OVERLAP and parts >= MIN_PART_OVERLAP and (i not in best or overlap > best[i][2]):
-                    best[i] = (item_id, score, overlap, start)
+        for group in self.groups:
+            bound = np.where(known, group.bounds[_slot(ids[:-1], ids[1:], len(group.bounds))], 0.0)
+            sums = np.concatenate([[0.0, 0.0], np.cumsum(bound)])
+            starts = np.arange(0, max(1, len(words) - group.reach + 1), group.reach)
+            ends = np.minimum(starts + 2 * group.reach, len(words))
+            hopeful = sums[ends] - sums[starts + 1] >= MIN_SCORE - 1e-9
+            for start, end in zip(starts[hopeful].tolist(), ends[hopeful].tolist()):
+                self._verify(words[start:end], start, group, best)
         return list(best.values())
 
+    def _verify(self, passage: list[str], start: int, group: LengthGroup, best: dict[int, tuple[int, float, float, int]]) -> None:
+        """Adds to ``best`` the items of ``group`` that ``passage`` matches in score, in text and in both question and answer."""
+        inside, distinct = {SHINGLE: _shingles(passage)}, set(passage)
+        for i, score in self.search(set(_terms(passage)), MIN_SCORE, group.first, group.end):
+            item_id, item, question, answer = self.items[i]
+            size = min(SHINGLE, len(item))  # a shorter item must occur as it is
+            if size not in inside:
+                inside[size] = _shingles(passage, size)
+            own = _shingles(item, size)
+            overlap = len(own & inside[size]) / len(own)
+            parts = min(len(part & distinct) / len(part) for part in (question, answer))
+            if overlap >= MIN_OVERLAP and parts >= MIN_PART_OVERLAP and (i not in best or overlap > best[i][2]):
+                best[i] = (item_id, score, overlap, start)
 
-def leaked_items(benchmark: DataFrame, text: Column | str, item_id: str = "item_id", item_text: str = "text", index_items: int = INDEX_ITEMS) -> Column:
-    """Benchmark items found in each text: an array of (item_id, score, overlap, word).
 
-    ``overlap`` is the share of the item's five-word shingles in the passage that begins
-    at ``word``; 0.8 is required, and half of the words of both question and answer.
-    An index holds about ``index_items`` items. A larger benchmark is dealt over several
-    indexes, each built and broadcast on its own, and every text is searched in all.
-    Null and empty texts contain nothing.
+def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One index at a time from rows of (part, items)."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            index = pickle.dumps(LeakIndex([(r["i"], r["t"]) for r in row["items"]]))
+            yield pa.RecordBatch.from_pydict({"part": pa.array([row["part"]], pa.int64()), "index": pa.array([index], pa.binary())})
+
+
+@lru_cache(maxsize=1)
+def _loaded(index: bytes) -> LeakIndex:
+    return pickle.loads(index)
+
+
+def leak_searches(
+    benchmark: DataFrame, item_id: str = "item_id", item_text: str = "text", index_bytes: int = INDEX_BYTES
+) -> Iterator[Callable[[Column | str], Column]]:
+    """One search for each index of about ``index_bytes`` of benchmark text; together they cover all items.
+
+    A search maps a text to the items found in it: an array of (item_id, score, overlap,
+    word). ``overlap`` is the share of the item's five-word shingles in the passage that
+    begins at ``word``; 0.8 is required, and half of the words of both question and
+    answer. Null and empty texts contain nothing.
     """
     spark = benchmark.sparkSession
-    items = benchmark.select(F.col(item_id).alias("i"), F.col(item_text).alias("t"))
-    n_indexes = max(1, -(-items.count() // index_items))
-    part = F.pmod(F.xxhash64("i", "t"), F.lit(n_indexes))
-    found = []
+    items = benchmark.select(F.col(item_id).cast("long").alias("i"), F.col(item_text).alias("t")).distinct()
+    n_indexes = max(1, -(-(items.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // index_bytes))
+    part = F.pmod(F.xxhash64("i", "t"), F.lit(n_indexes)).alias("part")
+    dealt = items.groupBy(part).agg(F.sort_array(F.collect_list(F.struct("i", "t"))).alias("items"))
+    indexes = stored(dealt.mapInArrow(_build, "part bigint, index binary"), "leak_indexes")
     for k in range(n_indexes):
-        rows = items.where(part == k).orderBy("i", "t").collect()
-        found.append(_search_udf(spark.sparkContext.broadcast(LeakIndex([(r.i, r.t) for r in rows])))(text))
-    return F.concat(*found)
+        for row in indexes.where(F.col("part") == k).collect():
+            yield _search_udf(spark.sparkContext.broadcast(bytes(row["index"])))
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", **index) -> DataFrame:
+    """The columns ``keep`` of each text that contains a benchmark item, with item_id, score, overlap and word: a row per item."""
+    none = docs.select(*keep, F.inline(F.lit(None).cast(LEAK_DDL)))
+    return reduce(DataFrame.unionAll, [docs.select(*keep, F.inline(search(text))) for search in leak_searches(benchmark, **index)] or [none])
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **index) -> DataFrame:
+    """The rows of ``docs`` whose text contains no benchmark item. They are stored between one index and the next."""
+    for k, search in enumerate(leak_searches(benchmark, **index)):
+        docs = (stored(docs, "decontamination") if k else docs).where(F.size(search(text)) == 0)
+    return docs
 
 
-def _search_udf(index):
+def _search_udf(index) -> Callable[[Column | str], Column]:
     kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("overlap", pa.float64()), ("word", pa.int64())])
 
     @F.arrow_udf(LEAK_DDL)
     def search(texts: pa.Array) -> pa.Array:
-        names = [f.name for f in kind]
-        return pa.array([[dict(zip(names, x)) for x in index.value.leaks(t)] for t in texts.to_pylist()], pa.list_(kind))
+        names, find = [f.name for f in kind], _loaded(index.value).leaks
+        return pa.array([[dict(zip(names, x)) for x in find(t)] for t in texts.to_pylist()], pa.list_(kind))
 
     return search

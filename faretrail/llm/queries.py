@@ -74,8 +74,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item, score, overlap and place: a row per pair."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = decontaminate.leaked_items(benchmark, "text")
-    return documents(spark, folder).select("doc_id", F.inline(found))
+    return decontaminate.leaks(documents(spark, folder), benchmark, ["doc_id"])
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,11 +36,37 @@ def test_leaks_with_small_edits_are_found_and_clean_text_is_not(spark, odd_docs)
         "clean": filler,
     }
     docs = spark.createDataFrame(list(texts.items()), "name string, text string")
-    for index_items in (1, 100):
-        found = docs.select("name", decontaminate.leaked_items(benchmark, "text", index_items=index_items).alias("l")).collect()
-        assert {r.name: [x.item_id for x in r.l] for r in found} == {"whole": [7], "edited": [7], "question only": [], "clean": []}
-    assert {len(r[0]) for r in odd_docs.select(decontaminate.leaked_items(benchmark, "text")).collect()} == {0}
-    assert docs.select(decontaminate.leaked_items(benchmark.limit(0), "text").alias("l")).where("size(l) > 0").count() == 0
+    for index_bytes in (40, 10_000):
+        found = decontaminate.leaks(docs, benchmark, ["name"], index_bytes=index_bytes).collect()
+        assert sorted((r.name, r.item_id) for r in found) == [("edited", 7), ("whole", 7)]
+        clean = decontaminate.without_leaks(docs, benchmark, index_bytes=index_bytes)
+        assert (clean.columns, {r.name for r in clean.collect()}) == (docs.columns, {"question only", "clean"})
+    assert decontaminate.leaks(odd_docs, benchmark, ["doc_id"]).count() == 0
+    assert decontaminate.without_leaks(odd_docs, benchmark).count() == odd_docs.count()
+    assert decontaminate.leaks(docs, benchmark.limit(0), ["name"]).count() == 0
+    assert decontaminate.without_leaks(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_many_indexes_find_what_one_finds(spark, small):
+    """All items of the benchmark, in one index and in about ten."""
+    benchmark = spark.read.parquet(f"{small}/benchmark.parquet")
+    text = benchmark.selectExpr("sum(octet_length(text)) AS n").first().n
+    assert len(list(decontaminate.leak_searches(benchmark, index_bytes=text // 10))) > 5
+    found = lambda size: {
+        (r.doc_id, r.item_id, r.overlap)
+        for r in decontaminate.leaks(queries.documents(spark, small), benchmark, ["doc_id"], index_bytes=size).collect()
+    }
+    assert found(text // 10) == found(text) != set()
+
+
+def test_a_long_item_does_not_widen_passages_for_short_ones():
+    rng = random.Random(3)
+    line = lambda n: " ".join(rng.choices([f"w{i}" for i in range(5000)], k=n))
+    short = [(i, line(rng.randint(8, 15))) for i in range(50)]
+    index = decontaminate.LeakIndex([*short, (99, line(4000))])
+    assert [g.reach for g in index.groups] == [max(len(t.split()) for _, t in short) * 5 // 4, 5000]
+    text = " ".join([line(300), short[3][1], line(300), short[8][1]])
+    assert sorted(i for i, *_ in index.leaks(text)) == [3, 8]
 
 
 def test_leak_report_equals_plain_search(spark, small):
