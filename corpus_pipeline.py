@@ -26,8 +26,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that contain a benchmark item."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.where(F.size(decontaminate.leaked_items(benchmark, "text")) == 0)
+    return decontaminate.without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
