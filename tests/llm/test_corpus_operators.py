@@ -184,3 +184,26 @@ def test_pipeline_stages(spark, data_dir):
     assert docs.where("text rlike 'token = .[0-9a-f]{20}'").count() == 0 < len(texts)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").distinct().collect()}
+
+
+def test_pipeline_run_on_empty_documents(spark, data_dir, tmp_path):
+    import corpus_pipeline
+
+    for table in ("documents", "benchmark"):
+        spark.read.parquet(f"{data_dir}/odd/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert {"doc_id", "piece", "sequence_id", "offset"} <= set(packed.columns) and packed.count() == 0
+
+
+def test_pipeline_run_fills_sequences_without_gaps(spark, data_dir):
+    import corpus_pipeline
+
+    folder = f"{data_dir}/odd"
+    rows = corpus_pipeline.run(spark, folder).collect()
+    known = {r.doc_id for r in queries.documents(spark, folder).select("doc_id").collect()}
+    assert rows and {r.doc_id for r in rows} <= known
+    ends = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends.get(r.sequence_id, 0)
+        ends[r.sequence_id] = r.offset + r.length
+    assert max(ends.values()) <= queries.SEQUENCE_LENGTH
