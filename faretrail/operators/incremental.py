@@ -12,13 +12,17 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.clock import ntz
 
 EMPTY_TARGET_START = dt.datetime(1900, 1, 1)
 
+# Shares into which ``deal`` splits each partition value, so that a busy day is spread over several tasks.
+SHARES = 4
+SHARE = "_share"
+
 
 def latest_value(df: DataFrame, col: str, partition_col: str | None = None, partitions: list | None = None):
     """``max(col)`` of a table, reading only its newest partition when ``col`` lies in it.
@@ -65,15 +69,29 @@ def lookback_slice(source: DataFrame, ts_col: str, cutoff: dt.datetime | None) -
     return source.where(F.col(ts_col) >= ntz(cutoff))
 
 
-def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def deal(df: DataFrame, partition_col: str, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows by ``partition_col`` and a share of ``keys``, added as column ``SHARE``.
+
+    Rows of one key meet in one task if its partition value is fixed. A window or grouping
+    by ``partition_col``, ``SHARE`` and the keys then needs no shuffle of its own, and a
+    write partitioned by ``partition_col`` gets few files: one shuffle serves both.
+    """
+    return df.withColumn(SHARE, F.pmod(F.hash(*keys), F.lit(SHARES))).repartition(partition_col, SHARE)
+
+
+def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str], partition_col: str | None = None) -> DataFrame:
     """Target rows whose key is not updated, plus every update row.
 
     Replaced rows come whole from the update; nothing is deleted. Columns the
     update adds are NULL on untouched rows. Applying the same updates again
-    gives the same rows.
+    gives the same rows. With ``partition_col``, fixed for a key, the result is dealt by it.
     """
-    kept = target.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.unionByName(updates, allowMissingColumns=True)
+    both = target.withColumn("_new", F.lit(False)).unionByName(updates.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+    by = list(keys)
+    if partition_col is not None:
+        both, by = deal(both, partition_col, keys), [*keys, partition_col, SHARE]
+    merged = both.withColumn("_updated", F.max("_new").over(Window.partitionBy(*by)))
+    return merged.where(F.col("_new") | ~F.col("_updated")).drop("_new", "_updated", SHARE)
 
 
 def touched_partitions(updates: DataFrame, partition_col: str) -> list:
@@ -101,12 +119,16 @@ def cluster_for_write(df: DataFrame, partition_col: str) -> DataFrame:
     return df.hint("rebalance", partition_col)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions present in ``df`` under ``path``; others stay as they are."""
+def write_partitions(df: DataFrame, path: str, partition_col: str, clustered: bool = False) -> None:
+    """Replace the partitions present in ``df`` under ``path``; others stay as they are.
+
+    ``clustered`` rows lie together by ``partition_col`` already and are written as they lie.
+    """
     (
-        cluster_for_write(df, partition_col)
+        (df if clustered else cluster_for_write(df, partition_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(partition_col)
         .parquet(path)
     )
@@ -153,9 +175,9 @@ def _merge_staged(spark, path, updates, keys, partition_col, columns, read_schem
     if read_schema is not None:
         reader = reader.schema(read_schema)
     current = reader.parquet(path).where(F.col(partition_col).isin(dates))
-    merged = merge_rows(current, updates, keys)
+    merged = merge_rows(current, updates, keys, partition_col)
     ordered = [c for c in columns if c in merged.columns] + [c for c in merged.columns if c not in columns]
-    write_partitions(merged.select(*ordered), path, partition_col)
+    write_partitions(merged.select(*ordered), path, partition_col, clustered=True)
     return dates
 
 
