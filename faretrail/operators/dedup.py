@@ -15,10 +15,9 @@ FIRST_TIE_BREAKS = ["_ingested_at", "_source_file", "total_amount"]
 def dedup_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first under ``order_by``.
 
-    Planned as a ``row_number() == 1`` window; Catalyst inserts a group limit on
-    both sides of the shuffle, so each map task forwards at most one row per key
-    and even a key holding a large share of the rows reaches one reducer as a
-    handful of candidates.
+    Planned as a ``row_number() == 1`` window. Rows dealt by some of the ``keys`` stay
+    where they are. Others are shuffled, and Catalyst then inserts a group limit on both
+    sides of the shuffle, so each map task forwards at most one row per key.
     """
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

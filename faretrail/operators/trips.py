@@ -12,6 +12,7 @@ from faretrail.functions.clock import ntz
 from faretrail.functions.keys import NULL_KEY_PART, surrogate_key
 from faretrail.operators.cleanse import DROPOFF, PICKUP, conform_trips, filter_valid_trips
 from faretrail.operators.dedup import FIRST_TIE_BREAKS, dedup_latest, latest_copy_order
+from faretrail.operators.incremental import SHARE, SHARES, deal
 from faretrail.schema import BRONZE_COLUMNS, STAGED_COLUMNS, STAGED_RENAMES, TRIP_KEY_COLUMNS
 
 
@@ -28,18 +29,20 @@ def latest_valid_copies(
     """Valid bronze rows keyed by ``trip_id``, one per trip: the latest copy.
 
     Validity is decided before deduplication, so a newer invalid copy never
-    hides an older valid one. The window is partitioned by the trip id and the
-    pickup time; the id already hashes the pickup time, so the groups are the
-    same, but a later filter on pickup time can now pass through the window to
-    the scan. ``since`` keeps only pickups at or after it.
+    hides an older valid one. The window is partitioned by the columns that the
+    trip id hashes: the groups are the same, the long id is not shuffled, and a
+    later filter on pickup time can pass through the window to the scan. Rows are
+    dealt by pickup date, so a write by that date needs no further shuffle.
+    ``since`` keeps only pickups at or after it.
     """
     valid = filter_valid_trips(bronze, cfg)
     if since is not None:
         valid = valid.where(F.col(PICKUP) >= ntz(since))
-    keyed = with_trip_id(valid)
+    dealt = deal(valid.withColumn("_day", F.to_date(PICKUP)), "_day", TRIP_KEY_COLUMNS)
     present = [c for c in BRONZE_COLUMNS if c in bronze.columns]
     present += sorted(c for c in bronze.columns if c not in BRONZE_COLUMNS)
-    return dedup_latest(keyed, ["trip_id", PICKUP], latest_copy_order(present))
+    latest = dedup_latest(dealt, [PICKUP, *[c for c in TRIP_KEY_COLUMNS if c != PICKUP], "_day", SHARE], latest_copy_order(present))
+    return with_trip_id(latest.drop("_day", SHARE))
 
 
 def staged_trips(
@@ -64,15 +67,17 @@ def staged_trips_statement(relation: str, cfg: BuildConfig = DEFAULT_CONFIG) ->
     """
     key = ", ".join(f"coalesce(cast({c} as string), '{NULL_KEY_PART}')" for c in TRIP_KEY_COLUMNS)
     order = [*FIRST_TIE_BREAKS, *[c for c in BRONZE_COLUMNS if c not in FIRST_TIE_BREAKS]]
-    source = {STAGED_RENAMES.get(c, c): f"try_cast({c} as int)" if c in ("RatecodeID", "passenger_count") else c for c in BRONZE_COLUMNS}
+    source = {"trip_id": f"md5(concat_ws('-', {key}))"} | {STAGED_RENAMES.get(c, c): f"try_cast({c} as int)" if c in ("RatecodeID", "passenger_count") else c for c in BRONZE_COLUMNS}
     return f"""
 SELECT {", ".join(f"{source.get(c, c)} AS {c}" for c in STAGED_COLUMNS)} FROM (
   SELECT *, row_number() OVER (
-    PARTITION BY trip_id, {PICKUP} ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in order)}
+    PARTITION BY {PICKUP}, {", ".join(c for c in TRIP_KEY_COLUMNS if c != PICKUP)}, trip_day, trip_share
+    ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in order)}
   ) AS copy FROM (
-    SELECT *, md5(concat_ws('-', {key})) AS trip_id FROM {relation}
+    SELECT *, to_date({PICKUP}) AS trip_day, pmod(hash({", ".join(TRIP_KEY_COLUMNS)}), {SHARES}) AS trip_share FROM {relation}
     WHERE DOLocationID IS NOT NULL AND payment_type IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL
       AND {PICKUP} >= timestamp_ntz'{cfg.period_start}' AND {PICKUP} < timestamp_ntz'{cfg.period_end}'
       AND {DROPOFF} > {PICKUP} AND {DROPOFF} <= {PICKUP} + INTERVAL '{cfg.max_duration_hours}' HOUR
+    DISTRIBUTE BY trip_day, trip_share
   )
 ) WHERE copy = 1"""

@@ -20,7 +20,7 @@ from faretrail.operators import marts, quality
 from faretrail.operators.cleanse import pickup_out_of_period, quarantine_trips
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_fact
-from faretrail.operators.incremental import cluster_for_write, lookback_cutoff, stored_once, upsert_partitioned
+from faretrail.operators.incremental import lookback_cutoff, stored_once, upsert_partitioned
 from faretrail.operators.trips import staged_trips, staged_trips_statement
 from faretrail.schema import FACT_COLUMNS, FACT_SCHEMA
 from faretrail.sources.bronze import widen_schema
@@ -54,8 +54,8 @@ def write_dimensions(wh: Warehouse, zone_seed: DataFrame, payment_seed: DataFram
 
 
 def write_fact(wh: Warehouse, fact: DataFrame) -> DataFrame:
-    """Replace the whole fact, partitioned by pickup date (one folder per day)."""
-    return wh.write_table(cluster_for_write(fact, "pickup_date_id"), *FACT, partition_by=["pickup_date_id"])
+    """Replace the whole fact, partitioned by pickup date (one folder per day); staging has dealt its rows by that date."""
+    return wh.write_table(fact, *FACT, partition_by=["pickup_date_id"])
 
 
 def build_marts(wh: Warehouse, fact: DataFrame, rejected: DataFrame) -> dict[str, DataFrame]:

@@ -87,7 +87,7 @@ class Warehouse:
     ) -> DataFrame:
         """Replace table ``layer.name`` with ``df`` and return it read back by name."""
         path = self.path(layer, name)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format("parquet")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
