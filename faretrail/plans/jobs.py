@@ -51,6 +51,9 @@ SAMPLE_DAY = dt.date(2024, 1, 15)
 # A point in time between the two captures.
 AS_OF = dt.datetime(2025, 1, 15)
 
+# Batches in which the stream jobs take the stored bronze: the first builds, the second adds to it and corrects it.
+STREAM_BATCHES = 2
+
 FINANCIAL_COLUMNS = ["fare_amount", "total_amount", "payment_type_id"]
 DESCRIBED_COLUMNS = [
     "VendorID", "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID",
@@ -646,7 +649,7 @@ def streaming_fact_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     bronze.append(stamped_delivery(spark, folder))
     latest, fact, checkpoint = wh.path("silver", "trip_latest_copy"), wh.path(*FACT), f"{wh.root}/_checkpoints/fact"
     for _ in range(2):
-        start_fact_upsert(spark, bronze.read_stream(max_files_per_trigger=1), latest, fact, checkpoint).awaitTermination()
+        start_fact_upsert(spark, bronze.read_stream(batches=STREAM_BATCHES), latest, fact, checkpoint).awaitTermination()
     return read_fact(spark, fact)
 
 

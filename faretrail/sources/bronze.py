@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -176,18 +177,27 @@ class BronzeTable:
             .parquet(*self.base_paths, self.path)
         )
 
-    def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def read_stream(self, max_files_per_trigger: int | None = None, batches: int | None = None) -> DataFrame:
         """The whole table as a stream of files: base parts first, then every load as it lands.
 
         The table is created (its schema stored) if absent, so the stream always
         has the same sources and its checkpoint stays valid across restarts,
         whether or not any load existed when it first started.
+
+        ``batches`` spreads the files present now over at most so many batches. Every batch has
+        fixed costs and may rewrite what earlier ones wrote, so over a large table their number
+        must not grow with that of its files.
         """
         if not self.exists():
             self._write_schema(self.spark.read.parquet(*self.base_paths).schema)
         schema = self.schema()
-        streams = [file_stream(self.spark, p, schema, max_files_per_trigger) for p in self.base_paths]
-        streams.append(file_stream(self.spark, self.path, schema, max_files_per_trigger))
+        streams = []
+        for path in (*self.base_paths, self.path):
+            most = max_files_per_trigger
+            if batches:
+                present = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+                most = max(1, math.ceil(len(present.inputFiles()) / batches))
+            streams.append(file_stream(self.spark, path, schema, most))
         out = streams[0]
         for s in streams[1:]:
             out = out.unionByName(s)

@@ -22,7 +22,7 @@ from faretrail.operators.cleanse import PICKUP, conform_trips
 from faretrail.operators.dedup import dedup_latest, latest_copy_order
 from faretrail.operators.dimensions import dim_date
 from faretrail.operators.facts import trip_fact
-from faretrail.operators.incremental import stored_once, touched_partitions, write_partitions
+from faretrail.operators.incremental import SHARE, deal, stored_once, touched_partitions, write_partitions
 from faretrail.operators.trips import latest_valid_copies
 from faretrail.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, FACT_COLUMNS, FACT_SCHEMA
 from faretrail.sources.tables import path_exists
@@ -39,30 +39,36 @@ def upsert_batch(
 ) -> None:
     """Merge one batch of bronze rows into the stored winners and the fact."""
     winners = latest_valid_copies(batch.select(*BRONZE_COLUMNS), cfg).withColumn(PART, F.to_date(PICKUP))
+    if not path_exists(spark, latest_path):
+        write_partitions(winners, latest_path, PART, clustered=True)
+        _write_facts(spark, latest_path, fact_path, cfg)
+        return
     with stored_once(winners, f"{latest_path.rstrip('/')}-batch-{uuid.uuid4().hex}") as stored_winners:
         _merge_winners(spark, stored_winners, latest_path, fact_path, cfg)
 
 
+def _read_latest(spark: SparkSession, latest_path: str, dates: list | None) -> DataFrame:
+    """The stored winners of ``dates``, or of all dates."""
+    own = [T.StructField("trip_id", T.StringType()), T.StructField(PART, T.DateType())]
+    latest = spark.read.schema(T.StructType(BRONZE_SCHEMA.fields + own)).parquet(latest_path)
+    return latest if dates is None else latest.where(F.col(PART).isin(dates))
+
+
+def _write_facts(spark: SparkSession, latest_path: str, fact_path: str, cfg: BuildConfig, dates: list | None = None) -> None:
+    """Rewrite the fact on ``dates`` from the stored winners, whose files lie by date already."""
+    staged = conform_trips(_read_latest(spark, latest_path, dates).drop(PART))
+    fact = trip_fact(staged, dim_date(spark, cfg), cfg)
+    write_partitions(fact.select(*FACT_COLUMNS), fact_path, "pickup_date_id", clustered=True)
+
+
 def _merge_winners(spark: SparkSession, winners: DataFrame, latest_path: str, fact_path: str, cfg: BuildConfig) -> None:
     dates = touched_partitions(winners, PART)
     if not dates:
         return
-    in_dates = F.col(PART).isin(dates)
-    latest_schema = T.StructType(
-        BRONZE_SCHEMA.fields + [T.StructField("trip_id", T.StringType()), T.StructField(PART, T.DateType())]
-    )
-    if path_exists(spark, latest_path):
-        stored = spark.read.schema(latest_schema).parquet(latest_path).where(in_dates)
-        candidates = stored.unionByName(winners)
-    else:
-        candidates = winners
-    merged = dedup_latest(candidates, ["trip_id"], latest_copy_order(BRONZE_COLUMNS))
-    write_partitions(merged.select(*latest_schema.fieldNames()), latest_path, PART)
-
-    refreshed = spark.read.schema(latest_schema).parquet(latest_path).where(in_dates)
-    staged = conform_trips(refreshed.drop(PART))
-    fact = trip_fact(staged, dim_date(spark, cfg), cfg)
-    write_partitions(fact.select(*FACT_COLUMNS), fact_path, "pickup_date_id")
+    candidates = deal(_read_latest(spark, latest_path, dates).unionByName(winners), PART, ["trip_id"])
+    merged = dedup_latest(candidates, ["trip_id", PART, SHARE], latest_copy_order(BRONZE_COLUMNS))
+    write_partitions(merged.drop(SHARE), latest_path, PART, clustered=True)
+    _write_facts(spark, latest_path, fact_path, cfg, dates)
 
 
 def start_fact_upsert(

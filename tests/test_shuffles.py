@@ -1,4 +1,4 @@
-"""Work that must not grow faster than the trips: one shuffle per build, merge and capture."""
+"""Work that must not grow faster than the trips: one shuffle per build, merge and capture, and few stream batches."""
 
 import datetime as dt
 import re
@@ -7,6 +7,7 @@ from faretrail.operators.history import first_capture, scd2_snapshot
 from faretrail.operators.incremental import merge_rows
 from faretrail.operators.trips import latest_valid_copies
 from faretrail.schema import BRONZE_SCHEMA
+from faretrail.sources.bronze import BronzeTable
 
 # A trip made up for these tests.
 PICKED_UP = dt.datetime(2024, 3, 5, 8, 30)
@@ -46,3 +47,11 @@ def test_merge_and_capture_deal_rows_once_by_date(spark):
     assert versions == [
         ("a", 1.0, first, dt.datetime.max), ("b", 2.0, first, second), ("b", 3.0, second, dt.datetime.max), ("c", 4.0, second, dt.datetime.max),
     ]
+
+
+def test_batches_do_not_grow_with_files(spark, scratch):
+    bronze(spark, 7).repartition(7).write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/base")
+    table, seen = BronzeTable(spark, f"{scratch}/bronze", base_paths=(f"{scratch}/base",)), []
+    stream = table.read_stream(batches=2).writeStream.foreachBatch(lambda rows, _: seen.append(rows.count()))
+    stream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert len(seen) == 2 and sum(seen) == 7
