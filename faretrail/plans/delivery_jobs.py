@@ -20,6 +20,7 @@ from faretrail.plans.build import fact_from_bronze, write_dimensions, write_fact
 from faretrail.plans.jobs import (
     FINANCIAL_COLUMNS,
     FIRST_CAPTURE_AT,
+    STREAM_BATCHES,
     bronze_after_delivery,
     delivery,
     input_path,
@@ -88,7 +89,7 @@ def zone_demand_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     bronze = BronzeTable(spark, wh.path("bronze", "trip_records"), base_paths=(input_path(folder, "trip_records"),))
     known, demand, checkpoint = wh.path("silver", "zone_trips"), wh.path("gold", "zone_demand"), f"{wh.root}/_checkpoints/demand"
     for _ in range(2):
-        start_zone_demand(spark, bronze.read_stream(max_files_per_trigger=1), known, demand, checkpoint).awaitTermination()
+        start_zone_demand(spark, bronze.read_stream(batches=STREAM_BATCHES), known, demand, checkpoint).awaitTermination()
     return read_zone_demand(spark, demand)
 
 

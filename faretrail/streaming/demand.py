@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faretrail.config import DEFAULT_CONFIG, BuildConfig
 from faretrail.operators.cleanse import PICKUP, filter_valid_trips
-from faretrail.operators.incremental import stored_once, touched_partitions, write_partitions
+from faretrail.operators.incremental import SHARE, deal, stored_once, touched_partitions, write_partitions
 from faretrail.operators.trips import with_trip_id
 from faretrail.sources.tables import path_exists
 
@@ -27,31 +27,40 @@ DEMAND = f"pickup_location_id int, hour_start timestamp_ntz, trip_count bigint,
 def hourly_trips(bronze: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG) -> DataFrame:
     """The distinct valid trips of ``bronze`` that have a pickup zone, with the hour of their pickup."""
     day = F.to_date(PICKUP)
-    return (
-        with_trip_id(filter_valid_trips(bronze, cfg).where(F.col("PULocationID").isNotNull()))
-        .select(
+    return _distinct(
+        with_trip_id(filter_valid_trips(bronze, cfg).where(F.col("PULocationID").isNotNull())).select(
             "trip_id",
             F.col("PULocationID").alias("pickup_location_id"),
             (day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(PICKUP))).alias("hour_start"),
             day.alias(PART),
         )
-        .distinct()
     )
 
 
 def add_demand(spark: SparkSession, batch: DataFrame, trips_path: str, demand_path: str, cfg: BuildConfig = DEFAULT_CONFIG) -> None:
     """Add one batch of bronze rows to the stored trips and publish the counts of the dates it touches."""
-    with stored_once(hourly_trips(batch, cfg), f"{trips_path.rstrip('/')}-batch-{uuid.uuid4().hex}") as new:
+    new = hourly_trips(batch, cfg)
+    if not path_exists(spark, trips_path):
+        write_partitions(new, trips_path, PART, clustered=True)
+        _publish(spark.read.schema(TRIPS).parquet(trips_path), demand_path)
+        return
+    with stored_once(new, f"{trips_path.rstrip('/')}-batch-{uuid.uuid4().hex}") as new:
         dates = touched_partitions(new, PART)
         if not dates:
             return
         touched = F.col(PART).isin(dates)
-        trips = new
-        if path_exists(spark, trips_path):
-            trips = spark.read.schema(TRIPS).parquet(trips_path).where(touched).unionByName(new).distinct()
-        write_partitions(trips, trips_path, PART)
-    counted = spark.read.schema(TRIPS).parquet(trips_path).where(touched)
-    demand = counted.groupBy("pickup_location_id", "hour_start", PART).agg(F.count(F.lit(1)).alias("trip_count"))
+        known = spark.read.schema(TRIPS).parquet(trips_path).where(touched)
+        write_partitions(_distinct(known.unionByName(new)), trips_path, PART, clustered=True)
+    _publish(spark.read.schema(TRIPS).parquet(trips_path).where(touched), demand_path)
+
+
+def _distinct(trips: DataFrame) -> DataFrame:
+    """Each trip once, dealt by pickup date."""
+    return deal(trips, PART, ["trip_id"]).distinct().drop(SHARE)
+
+
+def _publish(trips: DataFrame, demand_path: str) -> None:
+    demand = trips.groupBy("pickup_location_id", "hour_start", PART).agg(F.count(F.lit(1)).alias("trip_count"))
     write_partitions(demand, demand_path, PART)
 
 
