@@ -661,7 +661,7 @@ def streaming_rejection_monitor_job(spark: SparkSession, folder: str) -> DataFra
     bronze = BronzeTable(spark, wh.path("bronze", "trip_records"), base_paths=(input_path(folder, "trip_records"),))
     result, checkpoint = f"{wh.root}/gold/ingestion_health", f"{wh.root}/_checkpoints/health"
     for _ in range(2):
-        start_rejection_monitor(bronze.read_stream(max_files_per_trigger=1), result, checkpoint).awaitTermination()
+        start_rejection_monitor(bronze.read_stream(batches=STREAM_BATCHES), result, checkpoint).awaitTermination()
     return read_health(spark, result)
 
 
