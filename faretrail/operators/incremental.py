@@ -75,8 +75,16 @@ def deal(df: DataFrame, partition_col: str, keys: Sequence[str]) -> DataFrame:
     Rows of one key meet in one task if its partition value is fixed. A window or grouping
     by ``partition_col``, ``SHARE`` and the keys then needs no shuffle of its own, and a
     write partitioned by ``partition_col`` gets few files: one shuffle serves both.
+
+    All of the session's shuffle partitions are used. Without a number, Spark merges them up
+    to a size on disk whose rows take many times that in the memory of the task that sorts them.
     """
-    return df.withColumn(SHARE, F.pmod(F.hash(*keys), F.lit(SHARES))).repartition(partition_col, SHARE)
+    return df.withColumn(SHARE, F.pmod(F.hash(*keys), F.lit(SHARES))).repartition(shuffle_partitions(df.sparkSession), partition_col, SHARE)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str], partition_col: str | None = None) -> DataFrame:

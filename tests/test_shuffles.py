@@ -33,6 +33,11 @@ def test_staging_deals_trips_once_by_date(spark):
     assert by.startswith("_day") and "trip_id" not in by
 
 
+def test_trips_are_dealt_to_all_shuffle_partitions(spark):
+    """Merged partitions would put ever more trips into the memory of one task."""
+    assert latest_valid_copies(bronze(spark, 50)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_merge_and_capture_deal_rows_once_by_date(spark):
     fact = spark.createDataFrame([("a", dt.date(2024, 3, 5), 1.0), ("b", dt.date(2024, 3, 5), 2.0)], "trip_id string, day date, fare double")
     news = spark.createDataFrame([("b", dt.date(2024, 3, 5), 3.0), ("c", dt.date(2024, 3, 6), 4.0)], fact.schema)
