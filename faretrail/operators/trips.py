@@ -60,10 +60,11 @@ def staged_trips(
     return conformed.select(*STAGED_COLUMNS, *extra)
 
 
-def staged_trips_statement(relation: str, cfg: BuildConfig = DEFAULT_CONFIG) -> str:
+def staged_trips_statement(relation: str, partitions: int, cfg: BuildConfig = DEFAULT_CONFIG) -> str:
     """``staged_trips`` as Spark SQL text over ``relation``, a bronze table with the 21 bronze columns.
 
     A catalog view holds such text, so it stores no rows and shows every later load.
+    Its trips are dealt to ``partitions`` tasks.
     """
     key = ", ".join(f"coalesce(cast({c} as string), '{NULL_KEY_PART}')" for c in TRIP_KEY_COLUMNS)
     order = [*FIRST_TIE_BREAKS, *[c for c in BRONZE_COLUMNS if c not in FIRST_TIE_BREAKS]]
@@ -74,10 +75,9 @@ SELECT {", ".join(f"{source.get(c, c)} AS {c}" for c in STAGED_COLUMNS)} FROM (
     PARTITION BY {PICKUP}, {", ".join(c for c in TRIP_KEY_COLUMNS if c != PICKUP)}, trip_day, trip_share
     ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in order)}
   ) AS copy FROM (
-    SELECT *, to_date({PICKUP}) AS trip_day, pmod(hash({", ".join(TRIP_KEY_COLUMNS)}), {SHARES}) AS trip_share FROM {relation}
+    SELECT /*+ REPARTITION({partitions}, trip_day, trip_share) */ *, to_date({PICKUP}) AS trip_day, pmod(hash({", ".join(TRIP_KEY_COLUMNS)}), {SHARES}) AS trip_share FROM {relation}
     WHERE DOLocationID IS NOT NULL AND payment_type IS NOT NULL AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL
       AND {PICKUP} >= timestamp_ntz'{cfg.period_start}' AND {PICKUP} < timestamp_ntz'{cfg.period_end}'
       AND {DROPOFF} > {PICKUP} AND {DROPOFF} <= {PICKUP} + INTERVAL '{cfg.max_duration_hours}' HOUR
-    DISTRIBUTE BY trip_day, trip_share
   )
 ) WHERE copy = 1"""

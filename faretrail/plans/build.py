@@ -20,7 +20,7 @@ from faretrail.operators import marts, quality
 from faretrail.operators.cleanse import pickup_out_of_period, quarantine_trips
 from faretrail.operators.dimensions import dim_date, dim_payment_type, dim_zone
 from faretrail.operators.facts import trip_fact
-from faretrail.operators.incremental import lookback_cutoff, stored_once, upsert_partitioned
+from faretrail.operators.incremental import lookback_cutoff, shuffle_partitions, stored_once, upsert_partitioned
 from faretrail.operators.trips import staged_trips, staged_trips_statement
 from faretrail.schema import FACT_COLUMNS, FACT_SCHEMA
 from faretrail.sources.bronze import widen_schema
@@ -142,7 +142,7 @@ def run_checks(wh: Warehouse, checks: list[quality.Check]) -> tuple[DataFrame, b
 def publish_staged(wh: Warehouse, bronze: DataFrame, cfg: BuildConfig = DEFAULT_CONFIG, relation: str | None = None) -> DataFrame:
     """The staged trips as a catalog view: over ``relation`` if bronze is one table, else over their stored rows."""
     if relation:
-        return wh.publish_statement(staged_trips_statement(relation, cfg), "silver", "staged_trips")
+        return wh.publish_statement(staged_trips_statement(relation, shuffle_partitions(wh.spark), cfg), "silver", "staged_trips")
     return wh.publish_view(staged_trips(bronze, cfg), "silver", "staged_trips")
 
 
