@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from faretrail.config import DEFAULT_CONFIG
 from faretrail.functions.clock import ntz
 from faretrail.functions.joins import broadcast_if_small
-from faretrail.operators.cleanse import PICKUP, filter_valid_trips
-from faretrail.operators.history import capture_dates
-from faretrail.operators.incremental import touched_partitions
+from faretrail.operators.history import write_history
 from faretrail.operators.overlap import delivery_overlap, file_sketches
 from faretrail.operators.restatement import revenue_as_known
 from faretrail.operators.trips import with_trip_id
@@ -30,6 +28,7 @@ from faretrail.plans.jobs import (
     zones,
 )
 from faretrail.plans.withdrawal import withdraw_delivery
+from faretrail.schema import BRONZE_COLUMNS
 from faretrail.sources.bronze import BronzeTable, stamp_delivery
 from faretrail.sources.tables import read_input
 from faretrail.sources.warehouse import Warehouse
@@ -60,26 +59,28 @@ def delivery_withdrawal_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_as_known_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivery as its log has it, capture fare history after each load, and report from the history.
+    """Load the delivery as its log has it, keep fare history of the fact after each load, and report from the history.
 
-    A load changes the fact only on the pickup dates of its own valid trips, so only those
-    dates are built from bronze and captured.
+    The facts after all loads are built together, as copies of a trip differ only in when they
+    were loaded: bronze is shuffled once and the history written once, whatever the number of loads.
     """
     wh = Warehouse.for_run(spark, "revenue_as_known")
     raw = delivery(spark, folder)
     loads = read_input(spark, folder, "delivery_loads").select("delivery_file", "loaded_at").distinct()
     bronze = BronzeTable(spark, wh.path("bronze", "trip_records"), base_paths=(input_path(folder, "trip_records"),))
-    path = wh.path("silver", "fare_history")
-    cols = dict(key="trip_id", check_cols=FINANCIAL_COLUMNS, carry_cols=["pickup_at"])
-    history = capture_dates(path, fact_from_bronze(spark, trips(spark, folder)), FIRST_CAPTURE_AT, None, **cols)
-    for (at,) in loads.select("loaded_at").distinct().orderBy("loaded_at").collect():
+
+    def known(rows: DataFrame, run: int, at: dt.datetime) -> DataFrame:
+        return rows.select(*BRONZE_COLUMNS, F.struct(F.lit(run).alias("run"), ntz(at).alias("at")).alias("known_from"))
+
+    loaded = known(trips(spark, folder), 0, FIRST_CAPTURE_AT)
+    times = [at for (at,) in loads.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    for run, at in enumerate(times, start=1):
         files = broadcast_if_small(loads.where(F.col("loaded_at") == ntz(at)).select("delivery_file"))
-        rows = stamp_delivery(raw.join(files, "delivery_file", "left_semi"), at)
-        loaded = bronze.append(rows)
-        changed = touched_partitions(filter_valid_trips(rows).select(F.to_date(PICKUP).alias("day")), "day")
-        if changed:
-            fact = fact_from_bronze(spark, loaded.where(F.to_date(PICKUP).isin(changed)))
-            history = capture_dates(path, fact, at, changed, **cols)
+        bronze.append(stamp_delivery(raw.join(files, "delivery_file", "left_semi"), at), f"{run}")
+        loaded = loaded.unionByName(known(bronze.read_load(f"{run}"), run, at))
+    facts = fact_from_bronze(spark, loaded, compared=["fare_amount", "total_amount", "payment_type"])
+    valid = F.col("known_from.at").alias("valid_from"), F.col("known_to.at").alias("valid_to")
+    history = write_history(facts.select("trip_id", *FINANCIAL_COLUMNS, "pickup_at", *valid), wh.path("silver", "fare_history"))
     return revenue_as_known(history, KNOWN_AT)
 
 

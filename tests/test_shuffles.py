@@ -3,9 +3,13 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from faretrail.operators.history import first_capture, scd2_snapshot
 from faretrail.operators.incremental import merge_rows
 from faretrail.operators.trips import latest_valid_copies
+from faretrail.plans.build import fact_from_bronze
 from faretrail.schema import BRONZE_SCHEMA
 from faretrail.sources.bronze import BronzeTable
 
@@ -54,6 +58,27 @@ def test_merge_and_capture_deal_rows_once_by_date(spark):
     ]
 
 
+def test_history_of_several_loads_takes_one_shuffle_and_equals_captures(spark):
+    """Made-up trips: corrected, corrected back, resent unchanged, late, and an older copy that arrives last."""
+    at = [dt.datetime(2025, 1, d) for d in (11, 14, 16, 20)]
+    copies = [  # load, pickup zone, total, when the copy was ingested
+        (0, 1, 10.0, 0), (1, 1, 12.0, 1), (2, 1, 10.0, 2), (0, 2, 5.0, 0), (2, 2, 5.0, 2), (3, 2, None, 3),
+        (1, 3, 7.0, 1), (0, 4, 8.0, 2), (3, 4, 9.0, 1), (0, 4, 8.0, 2),
+    ]
+    rows = [tuple((TRIP | {"PULocationID": zone, "total_amount": total, "_ingested_at": at[i]}).get(c) for c in BRONZE_SCHEMA.fieldNames()) + (load,) for load, zone, total, i in copies]
+    loaded = spark.createDataFrame(rows, T.StructType([*BRONZE_SCHEMA.fields, T.StructField("known_from", T.IntegerType())]))
+    facts = fact_from_bronze(spark, loaded, compared=["fare_amount", "total_amount", "payment_type"])
+    assert len(shuffles(facts)) == 1
+
+    history, cols = None, ["fare_amount", "total_amount", "payment_type_id"]
+    for load, when in enumerate(at):
+        fact = fact_from_bronze(spark, loaded.where(F.col("known_from") <= load).drop("known_from"))
+        history = scd2_snapshot(history, fact, "trip_id", cols, when)
+    when = lambda i: None if i is None else at[i]
+    found = {(r.trip_id, r.total_amount, when(r.known_from), when(r.known_to)) for r in facts.collect()}
+    assert found == {(r.trip_id, r.total_amount, r.valid_from, r.valid_to) for r in history.collect()} and len(found) == 7
+
+
 def test_batches_do_not_grow_with_files(spark, scratch):
     bronze(spark, 7).repartition(7).write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/base")
     table, seen = BronzeTable(spark, f"{scratch}/bronze", base_paths=(f"{scratch}/base",)), []
