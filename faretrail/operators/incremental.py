@@ -110,7 +110,7 @@ def touched_partitions(updates: DataFrame, partition_col: str) -> list:
 @contextmanager
 def stored_once(df: DataFrame, folder: str) -> Iterator[DataFrame]:
     """``df`` written to the new folder ``folder`` and read back, for use by several steps; removed at the end."""
-    df.write.mode("errorifexists").parquet(folder)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(folder)
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(folder)
     finally:

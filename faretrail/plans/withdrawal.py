@@ -12,7 +12,7 @@ from faretrail.config import DEFAULT_CONFIG, BuildConfig
 from faretrail.operators.cleanse import PICKUP, filter_valid_trips, quarantine_trips
 from faretrail.operators.incremental import stored_once, touched_partitions, write_partitions
 from faretrail.plans.build import FACT, build_marts, fact_from_bronze
-from faretrail.schema import FACT_COLUMNS
+from faretrail.schema import FACT_COLUMNS, LINEAGE_COLUMNS
 from faretrail.sources.bronze import BronzeTable
 from faretrail.sources.warehouse import Warehouse
 
@@ -36,19 +36,24 @@ def withdraw_delivery(
 ) -> DataFrame:
     """Bring fact and marts to their state without the ``faulty`` bronze rows, then remove those rows.
 
-    Only the pickup dates of the faulty rows are built anew. Bronze comes last: a run that
-    fails before can be repeated, and one that finds no faulty rows changes nothing. Returns
-    the trips that the withdrawal removed or restored to another file's copy.
+    The stored fact holds all of bronze. Only the pickup dates of the faulty rows are built anew,
+    with and without those rows in one pass: just the trips for which the two differ are compared.
+    Bronze comes last: a run that fails before can be repeated, and one that finds no faulty rows
+    changes nothing. Returns the trips that the withdrawal removed or restored to another file's copy.
     """
     loaded = bronze.read()
     dates = touched_partitions(filter_valid_trips(loaded.where(faulty), cfg).select(F.to_date(PICKUP).alias("day")), "day")
-    remaining = loaded.where(~F.coalesce(faulty, F.lit(False)))
-    before = wh.table(*FACT).where(F.col("pickup_date_id").isin(dates))
-    rebuilt = fact_from_bronze(spark, remaining.where(F.to_date(PICKUP).isin(dates)), cfg)
-    with stored_once(rebuilt, f"{wh.root}/_rebuilt-{uuid.uuid4().hex}") as after:
-        changes = wh.write_table(changed_trips(before, after), "silver", "withdrawn_trips")
+    withdrawn = F.coalesce(faulty, F.lit(False))
+    remaining = loaded.where(~withdrawn)
+    # As if the faulty rows had been loaded last: what was known before them is the fact without them.
+    loads = loaded.where(F.to_date(PICKUP).isin(dates)).withColumn("known_from", withdrawn.cast("int"))
+    versions = fact_from_bronze(spark, loads, cfg, compared=[c for c in loaded.columns if c not in LINEAGE_COLUMNS])
+    with stored_once(versions, f"{wh.root}/_versions-{uuid.uuid4().hex}") as stored:
+        after = stored.where("known_from = 0").drop("known_from", "known_to")
+        changes = changed_trips(stored.where("known_from = 1"), stored.where("known_to = 1"))
+        changes = wh.write_table(changes, "silver", "withdrawn_trips")
         if dates:
-            write_partitions(after, wh.path(*FACT), "pickup_date_id")
+            write_partitions(after, wh.path(*FACT), "pickup_date_id", clustered=True)
             # A partition overwrite leaves dates alone that have no rows left.
             for day in set(dates) - set(touched_partitions(after, "pickup_date_id")):
                 nothing = after.where(F.lit(False)).drop("pickup_date_id")

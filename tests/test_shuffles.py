@@ -6,12 +6,15 @@ import re
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faretrail.config import DEFAULT_CONFIG
 from faretrail.operators.history import first_capture, scd2_snapshot
 from faretrail.operators.incremental import merge_rows
 from faretrail.operators.trips import latest_valid_copies
-from faretrail.plans.build import fact_from_bronze
+from faretrail.plans import jobs, withdrawal
+from faretrail.plans.build import FACT, fact_from_bronze, write_dimensions, write_fact
 from faretrail.schema import BRONZE_SCHEMA
 from faretrail.sources.bronze import BronzeTable
+from faretrail.sources.warehouse import Warehouse
 
 # A trip made up for these tests.
 PICKED_UP = dt.datetime(2024, 3, 5, 8, 30)
@@ -85,3 +88,17 @@ def test_batches_do_not_grow_with_files(spark, scratch):
     stream = table.read_stream(batches=2).writeStream.foreachBatch(lambda rows, _: seen.append(rows.count()))
     stream.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert len(seen) == 2 and sum(seen) == 7
+
+
+def test_withdrawal_compares_only_trips_that_it_changes(spark, data_dir, monkeypatch):
+    folder, wh, compared = f"{data_dir}/odd", Warehouse.for_run(spark, "tests"), []
+    table = BronzeTable(spark, wh.path("bronze", "trip_records"))
+    table.append(bronze(spark, 9))
+    faulty = {"_source_file": F.lit("faulty.parquet"), "_ingested_at": F.lit(dt.datetime(2025, 2, 1)).cast("timestamp_ntz")}
+    table.append(bronze(spark, 2).withColumns({**faulty, "total_amount": F.lit(99.0)}))
+    write_dimensions(wh, jobs.zones(spark, folder), jobs.payments(spark, folder), DEFAULT_CONFIG)
+    write_fact(wh, fact_from_bronze(spark, table.read()))
+    compare = withdrawal.changed_trips
+    monkeypatch.setattr(withdrawal, "changed_trips", lambda old, new: compared.append((old.count(), new.count())) or compare(old, new))
+    changes = withdrawal.withdraw_delivery(spark, wh, table, F.col("_source_file") == "faulty.parquet")
+    assert compared == [(2, 2)] and changes.count() == 2 and wh.table(*FACT).count() == 9
