@@ -379,19 +379,27 @@ def lookback_misses_job(spark: SparkSession, folder: str) -> DataFrame:
     return compare_facts(incremental, full)
 
 
+def with_digest(fact: DataFrame) -> DataFrame:
+    """Add ``digest``, 128 bits that stand for a row's values, so that whole rows need not be shuffled to compare them.
+
+    A hash skips NULLs, so it also takes which columns are NULL.
+    """
+    values = [F.col(c) for c in FACT_COLUMNS[1:]]
+    nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
+    return fact.withColumn("digest", F.struct(F.xxhash64(nulls, *values), F.xxhash64(*reversed(values), nulls)))
+
+
 def compare_facts(candidate: DataFrame, truth: DataFrame) -> DataFrame:
     """Per trip id: 'missing' from candidate, 'stale' (a differing column) or 'extra' in candidate."""
-    c = candidate.select(*[F.col(x).alias(f"_c_{x}") for x in FACT_COLUMNS])
-    t = truth.select(*[F.col(x).alias(f"_t_{x}") for x in FACT_COLUMNS])
+    c, t = [
+        with_digest(df).select(*[F.col(x).alias(f"_{side}_{x}") for x in ("trip_id", "pickup_at", "digest")])
+        for side, df in (("c", candidate), ("t", truth))
+    ]
     j = t.join(c, F.col("_t_trip_id") == F.col("_c_trip_id"), "full_outer")
-    same = None
-    for x in FACT_COLUMNS[1:]:
-        eq = F.col(f"_t_{x}").eqNullSafe(F.col(f"_c_{x}"))
-        same = eq if same is None else same & eq
     kind = (
         F.when(F.col("_c_trip_id").isNull(), F.lit("missing"))
         .when(F.col("_t_trip_id").isNull(), F.lit("extra"))
-        .when(~same, F.lit("stale"))
+        .when(F.col("_t_digest") != F.col("_c_digest"), F.lit("stale"))
     )
     return j.select(
         F.coalesce("_t_trip_id", "_c_trip_id").alias("trip_id"),

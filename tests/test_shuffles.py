@@ -12,7 +12,7 @@ from faretrail.operators.incremental import merge_rows
 from faretrail.operators.trips import latest_valid_copies
 from faretrail.plans import jobs, withdrawal
 from faretrail.plans.build import FACT, fact_from_bronze, write_dimensions, write_fact
-from faretrail.schema import BRONZE_SCHEMA
+from faretrail.schema import BRONZE_SCHEMA, FACT_SCHEMA
 from faretrail.sources.bronze import BronzeTable
 from faretrail.sources.warehouse import Warehouse
 
@@ -110,3 +110,13 @@ def test_second_capture_takes_only_trips_that_the_delivery_changed(spark, data_d
     history = jobs.scd2_snapshot_job(spark, f"{data_dir}/sf0.001")
     second = history.where(F.col("valid_from") == F.lit(jobs.SECOND_CAPTURE_AT).cast("timestamp_ntz")).count()
     assert taken == [history.count() - second, second] and second > 0
+
+
+def test_facts_are_compared_by_digests(spark):
+    """Made-up trips that differ only in which of two columns is NULL, or in the sign of zero."""
+    def fact(**values):
+        return tuple(({"trip_id": "a", "pickup_at": PICKED_UP} | values).get(c) for c in FACT_SCHEMA.fieldNames())
+
+    rows = [fact(fare_amount=1.0), fact(extra_amount=1.0), fact(tip_amount=0.0), fact(tip_amount=-0.0)]
+    digests = [r.digest for r in jobs.with_digest(spark.createDataFrame(rows, FACT_SCHEMA)).collect()]
+    assert digests[2] == digests[3] and len(set(digests)) == 3
