@@ -87,6 +87,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def pack_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with keys of hexadecimal digits as bytes, half their size in a shuffle, and the columns that now hold the keys.
+
+    Other values stay as they are. ``unpack_keys`` restores the keys exactly.
+    """
+    texts = [k for k in keys if df.schema[k].dataType.typeName() == "string"]
+    as_bytes = {f"_bytes_{k}": F.when(F.lower(F.hex(F.unhex(k))) == F.col(k), F.unhex(k)) for k in texts}
+    rest = {k: F.when(F.col(f"_bytes_{k}").isNull(), F.col(k)) for k in texts}
+    return df.withColumns(as_bytes).withColumns(rest), [*keys, *as_bytes]
+
+
+def unpack_keys(df: DataFrame, packed: Sequence[str]) -> DataFrame:
+    """Undo ``pack_keys``, given the columns it named."""
+    as_bytes = [c for c in packed if c.startswith("_bytes_")]
+    texts = {c.removeprefix("_bytes_"): F.lower(F.hex(c)) for c in as_bytes}
+    return df.withColumns({k: F.coalesce(text, k) for k, text in texts.items()}).drop(*as_bytes)
+
+
 def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str], partition_col: str | None = None) -> DataFrame:
     """Target rows whose key is not updated, plus every update row.
 
@@ -95,11 +113,12 @@ def merge_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str], parti
     gives the same rows. With ``partition_col``, fixed for a key, the result is dealt by it.
     """
     both = target.withColumn("_new", F.lit(False)).unionByName(updates.withColumn("_new", F.lit(True)), allowMissingColumns=True)
-    by = list(keys)
+    both, packed = pack_keys(both, keys)
+    by = packed
     if partition_col is not None:
-        both, by = deal(both, partition_col, keys), [*keys, partition_col, SHARE]
+        both, by = deal(both, partition_col, packed), [*packed, partition_col, SHARE]
     merged = both.withColumn("_updated", F.max("_new").over(Window.partitionBy(*by)))
-    return merged.where(F.col("_new") | ~F.col("_updated")).drop("_new", "_updated", SHARE)
+    return unpack_keys(merged.where(F.col("_new") | ~F.col("_updated")), packed).drop("_new", "_updated", SHARE)
 
 
 def touched_partitions(updates: DataFrame, partition_col: str) -> list:

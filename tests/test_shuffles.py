@@ -61,6 +61,18 @@ def test_merge_and_capture_deal_rows_once_by_date(spark):
     ]
 
 
+def test_merge_shuffles_hashes_as_bytes(spark):
+    """Keys that only look like hashes, or differ in case, stay what they are."""
+    schema, day = "trip_id string, day date, fare double", dt.date(2024, 3, 5)
+    keys = ["0a" * 16, "0A" * 16, "0a", "a", "", "zz", None]
+    fact = spark.createDataFrame([(k, day, 1.0) for k in keys], schema)
+    news = spark.createDataFrame([("0a" * 16, day, 2.0), ("a", day, 2.0), (None, day, 2.0)], schema)
+    merged = merge_rows(fact, news, ["trip_id"], "day")
+    assert ["_bytes_trip_id" in by or "unhex" in by for by in re.findall(r"Exchange[^\n]*\n[^\n]*\n?[^\n]*", merged._jdf.queryExecution().executedPlan().toString())] == [True]
+    assert {r.trip_id: r.fare for r in merged.collect()} == {k: 2.0 if k in ("0a" * 16, "a", None) else 1.0 for k in keys}
+    assert merged.count() == len(keys) and merged.columns == fact.columns
+
+
 def test_history_of_several_loads_takes_one_shuffle_and_equals_captures(spark):
     """Made-up trips: corrected, corrected back, resent unchanged, late, and an older copy that arrives last."""
     at = [dt.datetime(2025, 1, d) for d in (11, 14, 16, 20)]
