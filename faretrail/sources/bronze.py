@@ -86,8 +86,8 @@ class BronzeTable:
 
     ``base_paths`` name earlier, read-only parts of the same table (an existing
     bronze load kept where it is); new loads are written to ``path`` only, and
-    reads cover both. Rows of each load are sorted by ``sort_by`` inside each
-    written file, so Parquet row-group ranges on that column stay narrow and
+    reads cover both. Rows of each load are dealt to files by ranges of ``sort_by``
+    and sorted inside each, so Parquet row-group ranges on that column stay narrow and
     filters on it (the incremental look-back on pickup time) skip old row groups
     even when a few rows carry far-off values.
     """
@@ -149,7 +149,8 @@ class BronzeTable:
         out = conform_to(rows, written)
         keys = [c for c in written.fieldNames() if c.lower() in {k.lower() for k in self.sort_by}]
         if keys:
-            out = out.sortWithinPartitions(*keys)
+            # Dealt by ranges first: rows as they were scanned may be too many for the memory of the task that sorts them.
+            out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
         out.write.mode("overwrite").parquet(f"{self.path}/load-{load}")
         return self.read()
 

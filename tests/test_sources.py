@@ -82,3 +82,13 @@ def test_many_files_of_alternating_number_widths(spark, scratch):
     scanned = scan_raw(spark, scratch)
     assert dict(scanned.dtypes)["n"] == "bigint" and {"c0", "c1", "c2"} < set(scanned.columns)
     assert sorted(r.n for r in scanned.collect()) == list(range(12))
+
+
+def test_files_of_a_load_hold_separate_ranges(spark, scratch):
+    """However the rows arrive, no task sorts whole scanned files, and each written file covers its own pickup times."""
+    rows = spark.range(0, 1000, 1, 4).select(F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, id * 37 % 1000)").alias("tpep_pickup_datetime"))
+    load = BronzeTable(spark, f"{scratch}/bronze").append(rows)
+    at = F.col("tpep_pickup_datetime")
+    ranges = sorted(tuple(r)[1:] for r in load.groupBy(F.input_file_name()).agg(F.min(at), F.max(at)).collect())
+    assert load.distinct().count() == 1000
+    assert all(before[1] < after[0] for before, after in zip(ranges, ranges[1:]))
